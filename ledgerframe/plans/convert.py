@@ -49,13 +49,20 @@ def convert_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def convert_bridge(transactions: DataFrame) -> DataFrame:
-    """One (block_hash, transaction_id) row per element of each block_hash array."""
+def convert_bridge(transactions: DataFrame, null_elements_fail: bool = True) -> DataFrame:
+    """One (block_hash, transaction_id) row per element of each block_hash array.
+
+    A NULL element is a NULL key part of the bridge: it fails the conversion
+    unless ``null_elements_fail`` is off (key reports count it instead).
+    """
     exploded = transactions.select("transaction_id", F.explode("block_hash").alias("block_hash"))
+    decoded = hex_to_binary("block_hash", "transactions.block_hash")
+    if null_elements_fail:
+        decoded = F.when(
+            F.col("block_hash").isNull(), F.raise_error(F.lit("transactions.block_hash: null element")).cast("binary")
+        ).otherwise(decoded)
     return exploded.select(
-        F.when(F.col("block_hash").isNull(), F.raise_error(F.lit("transactions.block_hash: null element")).cast("binary"))
-        .otherwise(hex_to_binary("block_hash", "transactions.block_hash"))
-        .alias("block_hash"),
+        decoded.alias("block_hash"),
         hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id"),
     )
 
