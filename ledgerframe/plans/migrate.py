@@ -13,6 +13,7 @@ keys of what was written, and only then publish (see ``sources.tables``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -171,13 +172,34 @@ def _target_frames(spark: SparkSession, legacy: dict[str, DataFrame]) -> dict[st
 
 
 def validate_staged(spark: SparkSession, table: str, path: str) -> int:
-    """Check the written copy's key and required columns; return its row count."""
+    """Check the written copy's key and required columns; return its row count.
+
+    One aggregation over the written files: rows per key value (only the key
+    and required columns are read), then totals of rows, repeated keys, NULL
+    key parts and NULLs in required columns.  An example offender is looked up
+    only when the check fails.
+    """
     spec = TARGET[table]
+    keys = list(spec.key)
     df = spark.read.schema(spec.schema).parquet(path)
-    require_empty(check_primary_key(df.select(*spec.key), list(spec.key)), f"{table}: repeated or null key {spec.key}")
-    for c in spec.required:
-        require_empty(df.where(F.col(c).isNull()).select(c), f"{table}.{c}: null in a required column")
-    return df.count()
+    required = [c for c in spec.required if c not in keys]
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required]
+    )
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    totals = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated"),
+        F.count_if(any_null).alias("null_keys"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in required],
+    ).first()
+    if totals["repeated"] or totals["null_keys"]:
+        example = check_primary_key(df.select(*keys), keys).first()
+        raise MigrationError(f"{table}: repeated or null key {spec.key}: {example.asDict() if example else ''}")
+    for c in required:
+        if totals[f"_null_{c}"]:
+            raise MigrationError(f"{table}.{c}: {totals[f'_null_{c}']} null values in a required column")
+    return int(totals["rows"])
 
 
 def stage_and_validate(spark: SparkSession, location: str, table: str, df: DataFrame, attempt: str) -> tuple[str, int]:
@@ -186,6 +208,37 @@ def stage_and_validate(spark: SparkSession, location: str, table: str, df: DataF
     return path, validate_staged(spark, table, path)
 
 
+# Tables whose builder reads another staged table first.
+_DEPENDS_ON = {"transactions": "subnetworks"}
+# Concurrent Spark jobs submitted while staging a migration.
+STAGING_THREADS = 6
+
+
+def _stage_concurrently(builders: dict, stage) -> dict[str, tuple[str, int]]:
+    """Stage independent tables as concurrent Spark jobs (dependents after their input).
+
+    The scripts of the legacy migration could run side by side; here each table
+    is its own job submitted from a thread pool, so small tables do not wait for
+    large ones and the cluster stays busy.  The first failure is raised after
+    all submitted jobs finished; nothing is published by this function.
+    """
+    staged: dict[str, tuple[str, int]] = {}
+    first = [t for t in builders if t not in _DEPENDS_ON]
+    later = [t for t in builders if t in _DEPENDS_ON]
+    for wave in (first, later):
+        with ThreadPoolExecutor(max_workers=STAGING_THREADS) as pool:
+            futures = {t: pool.submit(stage, t, builders[t], dict(staged)) for t in wave}
+            errors = []
+            for t, f in futures.items():
+                try:
+                    staged[t] = f.result()
+                except Exception as e:
+                    errors.append(e)
+            if errors:
+                raise errors[0]
+    return staged
+
+
 def _counts_frame(spark: SparkSession, counts: dict[str, int], order: tuple[str, ...]) -> DataFrame:
     return spark.createDataFrame([(t, int(counts[t])) for t in order if t in counts], "table_name string, row_count bigint")
 
@@ -201,9 +254,10 @@ def migrate_all(spark: SparkSession, legacy_dir: str, location: str, run_id: str
     run_id = run_id or store.new_run_id()
     legacy = {t: read_legacy_table(spark, legacy_dir, t) for t in ("vars", "blocks", "transactions", "transactions_inputs", "transactions_outputs", "tx_id_address_mapping")}
     vars_stamped = stamp_schema_version(legacy["vars"])
-    staged: dict[str, tuple[str, int]] = {}
-    for table, build in _target_frames(spark, legacy).items():
-        staged[table] = stage_and_validate(spark, location, table, build(staged), run_id)
+    builders = _target_frames(spark, legacy)
+    staged = _stage_concurrently(
+        builders, lambda table, build, done: stage_and_validate(spark, location, table, build(done), run_id)
+    )
     staged["vars"] = stage_and_validate(spark, location, "vars", vars_stamped, run_id)
     store.publish(spark, location, [(t, staged[t][0], staged[t][1]) for t in TARGET_TABLES], run_id)
     return _counts_frame(spark, {t: v[1] for t, v in staged.items()}, TARGET_TABLES)
@@ -226,7 +280,6 @@ def resume_migration(spark: SparkSession, legacy_dir: str, location: str) -> Dat
     vars_stamped = stamp_schema_version(legacy["vars"])
     attempt = store.new_run_id()
     builders = _target_frames(spark, legacy)
-    staged: dict[str, tuple[str, int]] = {}
 
     def reuse_or_build(table: str, build: Callable[[], DataFrame]) -> tuple[str, int]:
         base = f"{location.rstrip('/')}/{table}"
@@ -236,8 +289,7 @@ def resume_migration(spark: SparkSession, legacy_dir: str, location: str) -> Dat
                 return path, validate_staged(spark, table, path)
         return stage_and_validate(spark, location, table, build(), attempt)
 
-    for table, build in builders.items():
-        staged[table] = reuse_or_build(table, lambda b=build: b(staged))
+    staged = _stage_concurrently(builders, lambda table, build, done: reuse_or_build(table, lambda: build(done)))
     staged["vars"] = stage_and_validate(spark, location, "vars", vars_stamped, attempt)
     store.publish(spark, location, [(t, staged[t][0], staged[t][1]) for t in TARGET_TABLES], attempt)
     return _counts_frame(spark, {t: v[1] for t, v in staged.items()}, TARGET_TABLES)

@@ -110,10 +110,17 @@ def address_daily_activity(address_map: DataFrame) -> DataFrame:
     return address_map.groupBy("address", utc_day_from_millis("block_time").alias("day")).agg(F.count(F.lit(1)).alias("tx_count"))
 
 
-def approx_distinct_addresses_daily(address_map: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct addresses per UTC day (HyperLogLog++, relative error ``rsd``)."""
+def approx_distinct_addresses_daily(address_map: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct addresses per UTC day.
+
+    Uses the Apache DataSketches HLL sketch built into Spark: each task builds a
+    sketch per day and sketches merge after the shuffle.  With ``lg_config_k``
+    16 the relative standard error is about 0.4%, so a 2% bound is five
+    standard errors; the sketches are far cheaper to merge than HyperLogLog++
+    buffers of the same accuracy.
+    """
     return address_map.groupBy(utc_day_from_millis("block_time").alias("day")).agg(
-        F.approx_count_distinct("address", rsd).cast("double").alias("distinct_addresses")
+        F.hll_sketch_estimate(F.hll_sketch_agg("address", lg_config_k)).cast("double").alias("distinct_addresses")
     )
 
 

@@ -71,3 +71,35 @@ def test_read_schema_is_declared(spark, sf001):
 
     for t, spec in LEGACY.items():
         assert [(f.name, f.dataType) for f in read_legacy_table(spark, sf001, t).schema.fields] == [(f.name, f.dataType) for f in spec.schema.fields]
+
+
+def test_distinct_address_estimates_within_two_percent(spark, sf001):
+    from ledgerframe.plans.stats import approx_distinct_addresses_daily, daily_transaction_stats_job
+
+    x = LegacyExport(spark, sf001)
+    exact = {r.day: r.active_addresses for r in daily_transaction_stats_job(spark, sf001).collect()}
+    for r in approx_distinct_addresses_daily(x.address_map).collect():
+        assert abs(r.distinct_addresses - exact[r.day]) <= 0.02 * exact[r.day]
+
+
+def test_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    from ledgerframe.plans.stats import approx_amount_quantiles
+
+    x = LegacyExport(spark, sf001)
+    got = approx_amount_quantiles(x.transaction_times, x.migrated_outputs).collect()
+    days = x.transaction_times.where("block_time is not null").select(
+        "transaction_id", F.date_from_unix_date(F.floor(F.col("block_time") / 86400000).cast("int")).alias("day")
+    )
+    amounts = {}
+    for r in x.migrated_outputs.where("amount is not null").join(days, "transaction_id").select("day", "amount").collect():
+        amounts.setdefault(r.day, []).append(r.amount)
+    for r in got:
+        vals = sorted(amounts[r.day])
+        n = len(vals)
+        assert r.outputs == n
+        for q, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, a in enumerate(vals) if a == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
