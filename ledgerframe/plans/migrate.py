@@ -110,13 +110,13 @@ def migrate_transactions(
 def migrate_inputs(inputs: DataFrame) -> DataFrame:
     """Convert every input, then keep the whole row of the lowest legacy id per (transaction_id, index)."""
     df = _guard_key(convert_inputs(inputs, keep_id=True), ["transaction_id", "index"], "transactions_inputs")
-    return dedupe_first(df, ["transaction_id", "index"], "id").drop("id")
+    return dedupe_first(df.repartition("transaction_id"), ["transaction_id", "index"], "id").drop("id")
 
 
 def migrate_outputs(outputs: DataFrame) -> DataFrame:
     """Convert every output, cut the address prefix, keep the lowest legacy id per key."""
     df = _guard_key(convert_outputs(outputs, keep_id=True), ["transaction_id", "index"], "transactions_outputs")
-    return dedupe_first(df, ["transaction_id", "index"], "id").drop("id")
+    return dedupe_first(df.repartition("transaction_id"), ["transaction_id", "index"], "id").drop("id")
 
 
 def migrate_address_map(mapping: DataFrame, check_keys: bool = True) -> DataFrame:
