@@ -283,3 +283,23 @@ def double_spends_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
 def dangling_outpoints_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
     x = LegacyExport(spark, legacy_dir)
     return dangling_outpoints(x.migrated_inputs, x.migrated_outputs)
+
+
+def daily_fee_stats(transaction_times: DataFrame, inputs: DataFrame, outputs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of accepted transactions with a known fee: count, total and approximate median fee."""
+    from ledgerframe.functions import utc_day_from_millis
+
+    acc = transaction_times.where("accepted").where(F.col("block_time").isNotNull()).select(
+        "transaction_id", utc_day_from_millis("block_time").alias("day")
+    )
+    fees = transaction_fees(inputs, outputs).where(F.col("fee").isNotNull()).join(acc, "transaction_id")
+    return fees.groupBy("day").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("fee").cast("bigint").alias("total_fee"),
+        F.percentile_approx("fee", 0.5, accuracy).alias("median_fee"),
+    )
+
+
+def daily_fee_stats_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
+    x = LegacyExport(spark, legacy_dir)
+    return daily_fee_stats(x.transaction_times, x.migrated_inputs, x.migrated_outputs)

@@ -148,3 +148,37 @@ def test_trace_descendants_match_python_bfs(spark, sf001):
     up = bfs([(c, p) for p, c in edges], sorted(txs - parents))
     assert {bytes(r.transaction_id): r.hops for r in trace_spend_descendants_job(spark, sf001).collect()} == down
     assert {bytes(r.transaction_id): r.hops for r in trace_spend_ancestors_job(spark, sf001).collect()} == up
+
+
+def test_added_cluster_and_chain_reports_agree_with_their_parts(spark, sf001):
+    from ledgerframe.plans import dag, ledger
+
+    clusters = {r.address: r.cluster_id for r in dag.address_clusters_job(spark, sf001).collect()}
+    balances = {r.address: (r.balance, r.utxo_count) for r in ledger.address_balances_job(spark, sf001).collect()}
+    expected = {}
+    for a, c in clusters.items():
+        n, b, u = expected.get(c, (0, 0, 0))
+        bb, uu = balances.get(a, (0, 0))
+        expected[c] = (n + 1, b + bb, u + uu)
+    got = {r.cluster_id: (r.addresses, r.balance, r.utxo_count) for r in dag.address_cluster_balances_job(spark, sf001).collect()}
+    assert got == expected
+
+    chain = {bytes(r.hash) for r in dag.selected_chain_job(spark, sf001).collect()}
+    per_block = dag.chain_block_acceptances_job(spark, sf001).collect()
+    assert {bytes(r.hash) for r in per_block} == chain
+    accepted = {}
+    for r in ledger.LegacyExport(spark, sf001).acceptances.collect():
+        accepted[bytes(r.block_hash)] = accepted.get(bytes(r.block_hash), 0) + 1
+    assert all(r.accepted_transactions == accepted.get(bytes(r.hash), 0) for r in per_block)
+
+
+def test_daily_fee_counts(spark, sf001):
+    from ledgerframe.plans import ledger
+
+    fees = ledger.transaction_fees_job(spark, sf001).where("fee is not null")
+    x = ledger.LegacyExport(spark, sf001)
+    acc = x.transaction_times.where("accepted and block_time is not null")
+    joined = fees.join(acc, "transaction_id")
+    total = joined.selectExpr("count(*) n", "sum(fee) s").first()
+    got = ledger.daily_fee_stats_job(spark, sf001).selectExpr("sum(transactions) n", "sum(total_fee) s").first()
+    assert (got.n, got.s) == (total.n, total.s)
