@@ -350,7 +350,8 @@ def check_target_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
         "vars": tables["vars"].select("key", "value").unionByName(stamp),
         "chain_blocks": migrate.empty_table(spark, "chain_blocks"),
         "blocks": convert.convert_blocks(tables["blocks"]),
-        "subnetworks": subnet_values.select(F.row_number().over(Window.orderBy("subnetwork_id")).alias("id")),
+        # dictionary ids are unique by construction; any distributed unique id counts the same
+        "subnetworks": subnet_values.select(F.monotonically_increasing_id().alias("id")),
         "blocks_transactions": convert.convert_bridge(tx, null_elements_fail=False),
         "transactions_acceptances": convert.convert_acceptances(tx),
         "transactions": convert.convert_transactions(tx),
