@@ -245,3 +245,17 @@ def test_read_legacy_rejects_wrong_type(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "key int, value string").write.parquet(f"{folder}/vars.parquet")
     with pytest.raises(MigrationError, match="declared string"):
         read_legacy_table(spark, folder, "vars")
+
+
+def test_published_tables_have_target_schemas(spark, tmp_path):
+    from ledgerframe.sources import tables as store
+
+    folder = tiny_export(spark, str(tmp_path / "legacy"))
+    location = str(tmp_path / "target")
+    migrate.migrate_all(spark, folder, location)
+    published = store.published(spark, location)
+    assert sorted(published) == sorted(TARGET)
+    for name, (path, rows, _) in published.items():
+        df = spark.read.parquet(path) if rows else spark.read.schema(TARGET[name].schema).parquet(path)
+        assert types(df.schema) == types(TARGET[name].schema), name
+        assert df.count() == rows
