@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions import parse_int
-from ledgerframe.functions import hex_to_binary
+from ledgerframe.functions import hex_to_binary, parse_int
 from ledgerframe.plans.export import LegacyExport
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, ShortType, BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, ShortType, StructField, StructType
 
 from ledgerframe.plans import migrate
 from ledgerframe.plans.convert import convert_acceptances
@@ -116,9 +116,6 @@ def current_spenders(alerts: BatchTable, inputs: BatchTable) -> DataFrame:
     return counts
 
 
-_ACCEPTED = StructType([StructField("transaction_id", BinaryType()), StructField("accepted", BooleanType())])
-
-
 def stream_address_balances(
     spark: SparkSession,
     transactions_dir: str,
