@@ -86,8 +86,11 @@ def dictionary_encode(
 def dedupe_first(df: DataFrame, keys: list[str], order_by: str) -> DataFrame:
     """Keep one whole row per key: the one with the lowest ``order_by`` value.
 
-    One shuffle on the key; Spark's window group limit keeps only the first row
-    per key before the shuffle when it can.
+    One shuffle on the key.  The ``row_number() == 1`` form lets Spark insert a
+    partial window group limit before the exchange, so every task forwards at
+    most one row per key: a key repeated across a third of the table still
+    reaches its final task as one row per upstream task.  (Repartitioning the
+    input first would bypass that trimming.)
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -204,24 +204,27 @@ def multi_block_transactions(bridge: DataFrame) -> DataFrame:
 
 
 def dedup_dropped_rows(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Legacy input/output rows that the dedup drops, with the surviving id and a content comparison."""
+    """Legacy input/output rows that the dedup drops, with the surviving id and a content comparison.
+
+    The winner of each key is found with a partial aggregation (the least
+    ``(id, content)`` struct), so a key repeated across a large share of the
+    table is reduced before the shuffle; every row is then joined to its key's
+    single winner row, a join whose hot keys the adaptive planner can split.
+    """
     specs = [
         ("transactions_inputs", convert.convert_inputs(inputs, keep_id=True)),
         ("transactions_outputs", convert.convert_outputs(outputs, keep_id=True)),
     ]
+    keys = ["transaction_id", "index"]
     frames = []
     for table, conv in specs:
-        conv = migrate._guard_key(conv, ["transaction_id", "index"], table)
+        conv = migrate._guard_key(conv, keys, table)
         content = [c for c in conv.columns if c != "id"]
-        w = Window.partitionBy("transaction_id", "index").orderBy("id")
-        ranked = conv.withColumn("_rank", F.row_number().over(w)).withColumn(
-            "_winner", F.first(F.struct("id", *content)).over(w)
-        )
+        winners = conv.groupBy(*keys).agg(F.min(F.struct("id", *content)).alias("_winner"))
+        joined = conv.join(winners, keys).where(F.col("id") != F.col("_winner.id"))
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_winner.{c}")) for c in content])
         frames.append(
-            ranked.where(F.col("_rank") > 1).select(
-                F.lit(table).alias("table_name"), "id", F.col("_winner.id").alias("winner_id"), same.alias("same_content")
-            )
+            joined.select(F.lit(table).alias("table_name"), "id", F.col("_winner.id").alias("winner_id"), same.alias("same_content"))
         )
     return _union(frames)
 
@@ -397,11 +400,13 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
         out.append(finding(mapping.where(F.col(c).isNull()), "tx_id_address_mapping", F.col("id"), c, "null_key"))
 
     def repeated(df: DataFrame, keys: list[Column], table: str, row_key: Column, column: str) -> DataFrame:
+        # repeated key values come from a partial aggregation; rows holding them
+        # are then found with a semi-join (no key group is gathered in one task)
         named = df.select(row_key.alias("_row"), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
         kcols = [f"_k{i}" for i in range(len(keys))]
-        nonnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols])
-        w = Window.partitionBy(*kcols)
-        dup = named.where(nonnull).withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1)
+        nonnull = named.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols]))
+        dup_keys = nonnull.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*kcols)
+        dup = nonnull.join(dup_keys, kcols, "left_semi")
         return finding(dup, table, F.col("_row"), column, "duplicate_key")
 
     out += [

@@ -191,17 +191,22 @@ def address_links(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) ->
 
 
 def double_spends(inputs: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Outpoints named by inputs of two or more distinct transactions."""
+    """Outpoints named by inputs of two or more distinct transactions.
+
+    Each distinct (outpoint, spender) pair is flagged accepted or not by a join
+    on the spender's id, then counted per outpoint with a partial aggregation,
+    so an outpoint spent by very many transactions is never gathered in one task.
+    """
     spends = (
         inputs.where(F.col("previous_outpoint_hash").isNotNull() & F.col("previous_outpoint_index").isNotNull())
         .select("previous_outpoint_hash", "previous_outpoint_index", "transaction_id")
         .distinct()
     )
-    w = Window.partitionBy("previous_outpoint_hash", "previous_outpoint_index")
-    contested = spends.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") >= 2).drop("_n")
-    flagged = contested.join(accepted.distinct().withColumn("_acc", F.lit(True)), "transaction_id", "left")
-    return flagged.groupBy("previous_outpoint_hash", "previous_outpoint_index").agg(
-        F.count(F.lit(1)).alias("spenders"), F.count_if(F.col("_acc").isNotNull()).alias("accepted_spenders")
+    flagged = spends.join(accepted.distinct().withColumn("_acc", F.lit(True)), "transaction_id", "left")
+    return (
+        flagged.groupBy("previous_outpoint_hash", "previous_outpoint_index")
+        .agg(F.count(F.lit(1)).alias("spenders"), F.count_if(F.col("_acc").isNotNull()).alias("accepted_spenders"))
+        .where(F.col("spenders") >= 2)
     )
 
 
