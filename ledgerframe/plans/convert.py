@@ -22,6 +22,7 @@ from ledgerframe.functions import (
     text_to_utf8_bytes,
     widen_to_bigint,
 )
+from ledgerframe.operators.reshape import add_null_column, filter_not_null, unnest_bridge
 from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH
 
 
@@ -55,7 +56,7 @@ def convert_bridge(transactions: DataFrame, null_elements_fail: bool = True) ->
     A NULL element is a NULL key part of the bridge: it fails the conversion
     unless ``null_elements_fail`` is off (key reports count it instead).
     """
-    exploded = transactions.select("transaction_id", F.explode("block_hash").alias("block_hash"))
+    exploded = unnest_bridge(transactions, ["transaction_id"], "block_hash", "block_hash")
     decoded = hex_to_binary("block_hash", "transactions.block_hash")
     if null_elements_fail:
         decoded = F.when(
@@ -69,7 +70,7 @@ def convert_bridge(transactions: DataFrame, null_elements_fail: bool = True) ->
 
 def convert_acceptances(transactions: DataFrame) -> DataFrame:
     """Transactions with an accepting block, mapped to it (is_accepted is ignored)."""
-    return transactions.where(F.col("accepting_block_hash").isNotNull()).select(
+    return filter_not_null(transactions, "accepting_block_hash").select(
         hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id"),
         hex_to_binary("accepting_block_hash", "transactions.accepting_block_hash").alias("block_hash"),
     )
@@ -77,14 +78,15 @@ def convert_acceptances(transactions: DataFrame) -> DataFrame:
 
 def convert_transactions(transactions: DataFrame) -> DataFrame:
     """Compact transaction columns, still holding the subnetwork text."""
-    return transactions.select(
+    compact = transactions.select(
         hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id"),
         F.col("subnetwork_id"),
         hex_to_binary("hash", "transactions.hash").alias("hash"),
         parse_int("mass", "transactions.mass").alias("mass"),
-        F.lit(None).cast("binary").alias("payload"),
         F.col("block_time"),
     )
+    with_payload = add_null_column(compact, "payload", "binary")
+    return with_payload.select("transaction_id", "subnetwork_id", "hash", "mass", "payload", "block_time")
 
 
 def convert_inputs(inputs: DataFrame, keep_id: bool = True) -> DataFrame:

@@ -225,3 +225,8 @@ def address_history_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
 def write_clustered_address_map_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
     x = LegacyExport(spark, legacy_dir)
     return write_clustered_address_map(spark, x.mapping, store.fresh_location(spark, "address-map-clustered"))
+
+
+def subnetworks_by_text(subnetworks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Dictionary rows (id, subnetwork_id) of the given exact subnetwork texts."""
+    return semi_join(subnetworks, "subnetwork_id", texts)

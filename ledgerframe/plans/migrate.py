@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.errors import MigrationError
 from ledgerframe.operators.checks import check_primary_key, require_empty, require_primary_key
-from ledgerframe.operators.reshape import assign_surrogate_ids, dedupe_first, dictionary_encode
+from ledgerframe.operators.reshape import assign_surrogate_ids, dedupe_first, dictionary_encode, distinct_values
 from ledgerframe.plans.convert import (
     convert_acceptances,
     convert_address_map,
@@ -61,11 +61,12 @@ def migrate_blocks(blocks: DataFrame, check_keys: bool = True) -> DataFrame:
 def build_subnetworks(transactions: DataFrame) -> DataFrame:
     """Dictionary of distinct subnetwork texts (exact text), numbered from 1 in code-point order."""
     sub = F.col("subnetwork_id")
-    values = transactions.select(
+    guarded = transactions.select(
         F.when(sub.isNull(), F.raise_error(F.lit("transactions.subnetwork_id: null value")).cast("string"))
         .otherwise(sub)
         .alias("subnetwork_id")
-    ).distinct()
+    )
+    values = distinct_values(guarded, ["subnetwork_id"])
     return assign_surrogate_ids(values, "subnetwork_id", "id").select("id", "subnetwork_id")
 
 
