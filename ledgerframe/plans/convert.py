@@ -12,42 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import (
-    epoch_millis,
-    hex_array_to_binary,
     hex_to_binary,
     narrow_to_smallint,
-    padded_hex_to_binary,
     parse_int,
     strip_prefix,
-    text_to_utf8_bytes,
-    widen_to_bigint,
+)
+from ledgerframe.operators.columns import (
+    convert_epoch_millis_columns,
+    convert_hex_array_columns,
+    convert_hex_columns,
+    convert_padded_hex_columns,
+    convert_text_bytes_columns,
+    narrow_int_columns,
+    widen_int_columns,
 )
 from ledgerframe.operators.reshape import add_null_column, filter_not_null, unnest_bridge
-from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH
+from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, TARGET
 
 
 def convert_blocks(blocks: DataFrame) -> DataFrame:
-    """Legacy blocks (18 columns) to target blocks (17 columns), row for row."""
-    c = F.col
-    return blocks.select(
-        hex_to_binary(c("hash"), "blocks.hash").alias("hash"),
-        hex_to_binary(c("accepted_id_merkle_root"), "blocks.accepted_id_merkle_root").alias("accepted_id_merkle_root"),
-        c("difficulty"),
-        hex_array_to_binary(c("merge_set_blues_hashes"), "blocks.merge_set_blues_hashes").alias("merge_set_blues_hashes"),
-        hex_array_to_binary(c("merge_set_reds_hashes"), "blocks.merge_set_reds_hashes").alias("merge_set_reds_hashes"),
-        hex_to_binary(c("selected_parent_hash"), "blocks.selected_parent_hash").alias("selected_parent_hash"),
-        widen_to_bigint(c("bits")).alias("bits"),
-        c("blue_score"),
-        text_to_utf8_bytes(c("blue_work")).alias("blue_work"),
-        c("daa_score"),
-        hex_to_binary(c("hash_merkle_root"), "blocks.hash_merkle_root").alias("hash_merkle_root"),
-        text_to_utf8_bytes(c("nonce")).alias("nonce"),
-        hex_array_to_binary(c("parents"), "blocks.parents").alias("parents"),
-        padded_hex_to_binary(c("pruning_point"), "blocks.pruning_point").alias("pruning_point"),
-        epoch_millis(c("timestamp")).alias("timestamp"),
-        hex_to_binary(c("utxo_commitment"), "blocks.utxo_commitment").alias("utxo_commitment"),
-        narrow_to_smallint(c("version"), "blocks.version").alias("version"),
-    )
+    """Legacy blocks (18 columns) to target blocks (17 columns), row for row, in one projection."""
+    df = convert_hex_columns(blocks, ["hash", "accepted_id_merkle_root", "selected_parent_hash", "hash_merkle_root", "utxo_commitment"], "blocks")
+    df = convert_padded_hex_columns(df, ["pruning_point"], "blocks")
+    df = convert_hex_array_columns(df, ["merge_set_blues_hashes", "merge_set_reds_hashes", "parents"], "blocks")
+    df = convert_text_bytes_columns(df, ["blue_work", "nonce"])
+    df = convert_epoch_millis_columns(df, ["timestamp"])
+    df = widen_int_columns(df, ["bits"])
+    df = narrow_int_columns(df, ["version"], "blocks")
+    return df.select(*TARGET["blocks"].columns)
 
 
 def convert_bridge(transactions: DataFrame, null_elements_fail: bool = True) -> DataFrame:

@@ -205,7 +205,7 @@ def validate_staged(spark: SparkSession, table: str, path: str) -> int:
 
 def stage_and_validate(spark: SparkSession, location: str, table: str, df: DataFrame, attempt: str) -> tuple[str, int]:
     path = store.staged_path(location, table, attempt)
-    store.write_table(store.conform(df, TARGET[table]), path)
+    store.load_table(df, TARGET[table], path)
     return path, validate_staged(spark, table, path)
 
 

@@ -93,6 +93,11 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*spec.columns)
 
 
+def load_table(df: DataFrame, spec: TableSpec, path: str, mode: str = "errorifexists") -> str:
+    """Write ``df`` as table ``spec`` (declared columns in order, types asserted)."""
+    return write_table(conform(df, spec), path, mode)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     df.write.mode(mode).parquet(path)
     return path
