@@ -105,21 +105,35 @@ def find_invalid_hex(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def row_findings(df: DataFrame, table: str, key: str, checks: list[tuple[str, str, Column, Column]]) -> DataFrame:
+    """One pass over a table: every (column, reason) whose check fails, per row.
+
+    ``checks`` holds ``(column_name, reason, failed, value)``.  Rows passing every
+    check are dropped by one cheap filter first; only offending rows are expanded
+    into their findings.  Returns ``table_name, row_key, column_name, reason, value``.
+    """
+    entry = "struct<column_name:string,reason:string,value:string>"
+    failed_any = reduce(lambda a, b: a | b, [F.coalesce(bad, F.lit(False)) for _, _, bad, _ in checks])
+    entries = F.array(
+        *[
+            F.when(F.coalesce(bad, F.lit(False)), F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("reason"), v.cast("string").alias("value")))
+            for c, r, bad, v in checks
+        ]
+    ).cast(f"array<{entry}>")
+    return (
+        df.where(failed_any)
+        .select(F.col(key).cast("string").alias("row_key"), F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+        .select(F.lit(table).alias("table_name"), "row_key", "e.column_name", "e.reason", "e.value")
+    )
+
+
 def find_int_overflow(tables: dict[str, DataFrame]) -> DataFrame:
     """Legacy integers outside -32768..32767 in columns that narrow to 16 bits (every row)."""
     frames = []
     for table, (key, cols) in SMALLINT_COLUMNS.items():
-        df = tables[table]
-        for c in cols:
-            frames.append(
-                df.where(~smallint_in_range(c)).select(
-                    F.lit(table).alias("table_name"),
-                    F.col(key).cast("string").alias("row_key"),
-                    F.lit(c).alias("column_name"),
-                    F.col(c).cast("bigint").alias("value"),
-                )
-            )
-    return _union(frames)
+        checks = [(c, "overflow", ~smallint_in_range(c), F.col(c)) for c in cols]
+        frames.append(row_findings(tables[table], table, key, checks))
+    return _union(frames).select("table_name", "row_key", "column_name", F.col("value").cast("bigint").alias("value"))
 
 
 def find_unparseable_mass(transactions: DataFrame) -> DataFrame:
@@ -377,27 +391,41 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
         col = F.lit(column) if isinstance(column, str) else column
         return df.select(F.lit(table).alias("table_name"), row_key.cast("string").alias("row_key"), col.alias("column_name"), F.lit(reason).alias("reason"))
 
-    tx, blocks, inputs, outputs = tables["transactions"], tables["blocks"], tables["transactions_inputs"], tables["transactions_outputs"]
-    mapping, vars_df = tables["tx_id_address_mapping"], tables["vars"]
+    tx, blocks, mapping, vars_df = tables["transactions"], tables["blocks"], tables["tx_id_address_mapping"], tables["vars"]
+
+    def hex_checks(table: str) -> list[tuple[str, str, Column, Column]]:
+        _, scalars, arrays = HEX_COLUMNS[table]
+        out = [(c, "bad_hex", ~hex_is_valid(_checked_text(table, c)), F.lit(None)) for c in scalars]
+        out += [(c, "bad_hex", F.exists(c, lambda x: ~hex_is_valid(x)), F.lit(None)) for c in arrays]
+        return out
+
+    def overflow_checks(table: str) -> list[tuple[str, str, Column, Column]]:
+        return [(c, "overflow", ~smallint_in_range(c), F.lit(None)) for c in SMALLINT_COLUMNS.get(table, (None, []))[1]]
+
+    def null_checks(cols: list[str]) -> list[tuple[str, str, Column, Column]]:
+        return [(c, "null_key", F.col(c).isNull(), F.lit(None)) for c in cols]
+
+    per_table = {
+        "blocks": ("hash", hex_checks("blocks") + overflow_checks("blocks") + null_checks(["hash"])),
+        "transactions": (
+            "transaction_id",
+            hex_checks("transactions")
+            + null_checks(["transaction_id"])
+            + [
+                ("mass", "bad_mass", ~int_text_is_valid("mass"), F.lit(None)),
+                ("subnetwork_id", "null_subnetwork", F.col("subnetwork_id").isNull(), F.lit(None)),
+                ("block_hash", "null_key", F.exists("block_hash", lambda x: x.isNull()), F.lit(None)),
+            ],
+        ),
+        "transactions_inputs": ("id", hex_checks("transactions_inputs") + overflow_checks("transactions_inputs") + null_checks(["transaction_id", "index"])),
+        "transactions_outputs": ("id", hex_checks("transactions_outputs") + overflow_checks("transactions_outputs") + null_checks(["transaction_id", "index"])),
+        "tx_id_address_mapping": ("id", hex_checks("tx_id_address_mapping") + null_checks(["transaction_id", "address"])),
+        "vars": ("key", null_checks(["key"]) + [("key", "stamped", F.col("key") == SCHEMA_VERSION_KEY, F.lit(None))]),
+    }
     out = [
-        find_invalid_hex(tables).select("table_name", "row_key", "column_name", F.lit("bad_hex").alias("reason")),
-        find_int_overflow(tables).select("table_name", "row_key", "column_name", F.lit("overflow").alias("reason")),
-        finding(find_unparseable_mass(tx), "transactions", F.col("transaction_id"), "mass", "bad_mass"),
-        finding(tx.where(F.col("subnetwork_id").isNull()), "transactions", F.col("transaction_id"), "subnetwork_id", "null_subnetwork"),
-        finding(vars_df.where(F.col("key") == SCHEMA_VERSION_KEY), "vars", F.col("key"), "key", "stamped"),
+        row_findings(tables[t], t, key, checks).select("table_name", "row_key", "column_name", "reason")
+        for t, (key, checks) in per_table.items()
     ]
-    for table, df in (("transactions_inputs", inputs), ("transactions_outputs", outputs)):
-        for c in ("transaction_id", "index"):
-            out.append(finding(df.where(F.col(c).isNull()), table, F.col("id"), c, "null_key"))
-    out.append(
-        finding(
-            tx.where(F.exists("block_hash", lambda x: x.isNull())), "transactions", F.col("transaction_id"), "block_hash", "null_key"
-        )
-    )
-    for table, key in (("blocks", "hash"), ("transactions", "transaction_id"), ("vars", "key")):
-        out.append(finding(tables[table].where(F.col(key).isNull()), table, F.col(key), key, "null_key"))
-    for c in ("transaction_id", "address"):
-        out.append(finding(mapping.where(F.col(c).isNull()), "tx_id_address_mapping", F.col("id"), c, "null_key"))
 
     def repeated(df: DataFrame, keys: list[Column], table: str, row_key: Column, column: str) -> DataFrame:
         # repeated key values come from a partial aggregation; rows holding them
