@@ -182,3 +182,17 @@ def test_daily_fee_counts(spark, sf001):
     total = joined.selectExpr("count(*) n", "sum(fee) s").first()
     got = ledger.daily_fee_stats_job(spark, sf001).selectExpr("sum(transactions) n", "sum(total_fee) s").first()
     assert (got.n, got.s) == (total.n, total.s)
+
+
+def test_chain_flag_mismatch_against_walk(spark, sf001):
+    from ledgerframe.plans.dag import chain_flag_mismatch_job
+
+    con = duckdb_with_views(sf001, ["blocks"])
+    rows = con.execute("SELECT lower(trim(hash)), lower(trim(selected_parent_hash)), blue_work, blue_score, is_chain_block FROM blocks").fetchall()
+    hashes = {r[0] for r in rows}
+    pointers = {r[0]: r[1] for r in rows if r[1] in hashes}
+    best = max(rows, key=lambda r: (int(r[2], 16), r[3], [-b for b in bytes.fromhex(r[0])]))
+    chain = set(walk(pointers, best[0]))
+    expected = {(bytes.fromhex(h), flag, h in chain) for h, _, _, _, flag in rows if flag is None or flag != (h in chain)}
+    got = {(bytes(r.hash), r.is_chain_block, r.on_chain) for r in chain_flag_mismatch_job(spark, sf001).collect()}
+    assert got == expected

@@ -103,3 +103,23 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, a in enumerate(vals) if a == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_holding_time_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    from ledgerframe.plans.ledger import output_lifetimes
+    from ledgerframe.plans.stats import approx_holding_time_quantiles
+
+    x = LegacyExport(spark, sf001)
+    lifetimes = output_lifetimes(x.transaction_times, x.migrated_inputs, x.migrated_outputs).where("lifetime_ms is not null")
+    by_day = {}
+    for r in lifetimes.select(F.date_from_unix_date(F.floor(F.col("created_ms") / 86400000).cast("int")).alias("day"), "lifetime_ms").collect():
+        by_day.setdefault(r.day, []).append(r.lifetime_ms)
+    for r in approx_holding_time_quantiles(lifetimes).collect():
+        vals = sorted(by_day[r.day])
+        n = len(vals)
+        assert r.spent_outputs == n
+        for q, v in ((0.5, r.p50_ms), (0.9, r.p90_ms)):
+            ranks = [i + 1 for i, a in enumerate(vals) if a == v]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
