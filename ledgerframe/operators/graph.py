@@ -84,7 +84,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     current = _cut(_canonical(edges.select("src", "dst")))
     while True:
         nxt = _cut(_small_star(_large_star(current)))
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+        # both edge sets hold distinct rows, so they are equal exactly when the
+        # full outer join on the edge matches every row on both sides
+        changed = nxt.withColumn("_n", F.lit(True)).join(
+            current.withColumn("_c", F.lit(True)), ["src", "dst"], "full_outer"
+        ).where(F.col("_n").isNull() | F.col("_c").isNull())
+        if changed.isEmpty():
             break
         current = nxt
     # converged: every component is a star around its smallest vertex
