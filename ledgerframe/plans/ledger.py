@@ -47,8 +47,11 @@ def spent_outpoints(inputs: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def utxo_set(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Outputs of accepted transactions not spent by any accepted transaction."""
-    acc_outputs = outputs.join(accepted, "transaction_id", "left_semi")
-    unspent = acc_outputs.join(spent_outpoints(inputs, accepted), ["transaction_id", "index"], "left_anti")
+    # the anti-join runs first: outputs leave their dedup partitioned on
+    # (transaction_id, index) and the distinct spent outpoints arrive partitioned
+    # the same way, so that join needs no further exchange
+    unspent = outputs.join(spent_outpoints(inputs, accepted), ["transaction_id", "index"], "left_anti")
+    unspent = unspent.join(accepted, "transaction_id", "left_semi")
     return unspent.select("transaction_id", "index", "amount", F.col("script_public_key_address").alias("address"))
 
 
@@ -70,9 +73,10 @@ def rich_list(balances: DataFrame, n: int = 100) -> DataFrame:
 
 def address_received_spent(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per address: outputs received and spent (through accepted transactions) and their sums."""
-    acc_outputs = outputs.join(accepted, "transaction_id", "left_semi").where(F.col("script_public_key_address").isNotNull())
+    addressed = outputs.where(F.col("script_public_key_address").isNotNull())
     spent = spent_outpoints(inputs, accepted).withColumn("_spent", F.lit(True))
-    flagged = acc_outputs.join(spent, ["transaction_id", "index"], "left")
+    # outpoint join first, reusing the dedup's (transaction_id, index) partitioning
+    flagged = addressed.join(spent, ["transaction_id", "index"], "left").join(accepted, "transaction_id", "left_semi")
     is_spent = F.col("_spent").isNotNull()
     return flagged.groupBy(F.col("script_public_key_address").alias("address")).agg(
         F.count(F.lit(1)).alias("outputs_received"),
@@ -113,14 +117,16 @@ def transaction_fees(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 def output_lifetimes(transaction_times: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Time from an accepted output's transaction to its first accepted spending transaction."""
     acc = transaction_times.where("accepted").select("transaction_id", "block_time")
-    created = outputs.join(acc, "transaction_id").select("transaction_id", "index", F.col("block_time").alias("created_ms"))
     spends = (
         inputs.join(acc, "transaction_id")
         .where(F.col("previous_outpoint_hash").isNotNull() & F.col("previous_outpoint_index").isNotNull())
         .groupBy(F.col("previous_outpoint_hash").alias("transaction_id"), F.col("previous_outpoint_index").alias("index"))
         .agg(F.min("block_time").alias("spent_ms"))
     )
-    return created.join(spends, ["transaction_id", "index"]).select(
+    # outpoint join first (both sides already partitioned on it), then the creating transaction
+    spent = outputs.select("transaction_id", "index").join(spends, ["transaction_id", "index"])
+    created = spent.join(acc, "transaction_id").withColumnRenamed("block_time", "created_ms")
+    return created.select(
         "transaction_id", "index", "created_ms", "spent_ms", (F.col("spent_ms") - F.col("created_ms")).alias("lifetime_ms")
     )
 
