@@ -26,8 +26,17 @@ def _spec(table: str) -> TableSpec:
 
 
 def check_file_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Fail when a declared column is missing or stored with another type."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    """Fail when a declared column is missing or stored with another type.
+
+    The footers of all part files are merged (a distributed footer read, no
+    data), so one file holding a column with a different type fails here
+    instead of being widened or misread later.
+    """
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as e:
+        raise MigrationError(f"{spec.name}: part files disagree on column types: {e}") from e
+    found = {f.name: f.dataType for f in merged.fields}
     for field in spec.schema.fields:
         if field.name not in found:
             raise MigrationError(f"{spec.name}: column {field.name} missing in {path}")

@@ -258,3 +258,13 @@ def test_published_tables_have_target_schemas(spark, tmp_path):
         df = spark.read.parquet(path) if rows else spark.read.schema(TARGET[name].schema).parquet(path)
         assert types(df.schema) == types(TARGET[name].schema), name
         assert df.count() == rows
+
+
+def test_read_legacy_rejects_one_deviant_part_file(spark, tmp_path):
+    from ledgerframe.sources.legacy import read_legacy_table
+
+    folder = str(tmp_path / "legacy")
+    spark.createDataFrame([("k", "v")], "key string, value string").write.parquet(f"{folder}/vars.parquet")
+    spark.createDataFrame([(1, "v")], "key int, value string").write.mode("append").parquet(f"{folder}/vars.parquet")
+    with pytest.raises(MigrationError):
+        read_legacy_table(spark, folder, "vars")
