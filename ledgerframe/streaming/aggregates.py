@@ -11,7 +11,7 @@ from ledgerframe.plans.convert import convert_acceptances
 from ledgerframe.plans.ledger import address_balances, utxo_set
 from ledgerframe.sources.schemas import LEGACY, TARGET
 from ledgerframe.streaming.migrate_stream import _first_write_wins
-from ledgerframe.streaming.sinks import BatchTable, legacy_stream, run_to_end
+from ledgerframe.streaming.sinks import BatchTable, await_all, legacy_stream, run_to_end, start_until_caught_up
 
 HOUR_MS = 3_600_000
 _HOURLY = StructType([StructField("hour_ms", LongType()), StructField("transactions", LongType()), StructField("accepted", LongType())])
@@ -148,9 +148,12 @@ def stream_address_balances(
         (inputs_dir, "transactions_inputs", _first_write_wins(inputs, list(ins_spec.key), migrate.migrate_inputs)),
         (outputs_dir, "transactions_outputs", _first_write_wins(outputs, list(outs_spec.key), migrate.migrate_outputs)),
     ]
-    for source, table, handler in streams:
-        stream = legacy_stream(spark, source, LEGACY[table].schema, files_per_batch)
-        run_to_end(stream, handler, f"{checkpoint_dir}/{table}", f"balances_{table}")
+    # the three sources are independent queries and run side by side
+    running = [
+        start_until_caught_up(legacy_stream(spark, source, LEGACY[table].schema, files_per_batch), handler, f"{checkpoint_dir}/{table}", f"balances_{table}")
+        for source, table, handler in streams
+    ]
+    await_all(running)
     return current_balances(accepted, inputs, outputs)
 
 

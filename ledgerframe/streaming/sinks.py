@@ -60,20 +60,34 @@ def legacy_stream(spark: SparkSession, source_dir: str, schema: StructType, file
     return reader.parquet(source_dir)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint_dir: str, name: str):
-    """Process everything available now in micro-batches, then stop.
+def start_until_caught_up(stream: DataFrame, handler, checkpoint_dir: str, name: str):
+    """Start a query that processes everything available now in micro-batches, then stops.
 
     Progress (source offsets per batch) is recorded in ``checkpoint_dir``; a
     restart with the same folder continues after the last finished batch.
     """
-    query = (
+    return (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+
+def await_all(queries) -> None:
+    """Wait for every query; raise the first failure after all have stopped."""
+    errors = []
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            errors.append(q.exception())
+    if errors:
+        raise errors[0]
+
+
+def run_to_end(stream: DataFrame, handler, checkpoint_dir: str, name: str):
+    """Run one query until it has caught up with its source (see ``start_until_caught_up``)."""
+    query = start_until_caught_up(stream, handler, checkpoint_dir, name)
+    await_all([query])
     return query
