@@ -37,24 +37,35 @@ def hex_is_valid(c: Column | str) -> Column:
     return c.isNull() | _clean_fast(c) | c.rlike(STRICT_HEX_PATTERN)
 
 
+def _even_length_decode(c: Column) -> Column:
+    """``unhex`` of even-length text: the bytes when every character is a hex
+    digit, otherwise NULL (and NULL for odd length, which ``unhex`` would pad)."""
+    return F.when((F.length(c) % 2) == 0, F.unhex(c))
+
+
 def try_hex_to_binary(c: Column | str) -> Column:
     """Decode strictly; NULL for invalid text instead of an error (for reports)."""
     c = _col(c)
-    return (
-        F.when(_clean_fast(c), F.unhex(c))
-        .when(c.rlike(STRICT_HEX_PATTERN), F.unhex(F.regexp_replace(c, HEX_WHITESPACE, "")))
+    return F.coalesce(
+        _even_length_decode(c),
+        F.when(c.rlike(STRICT_HEX_PATTERN), F.unhex(F.regexp_replace(c, HEX_WHITESPACE, ""))),
     )
 
 
 def hex_to_binary(c: Column | str, label: str) -> Column:
-    """Decode strictly; a non-NULL invalid value fails the query naming ``label``."""
+    """Decode strictly; a non-NULL invalid value fails the query naming ``label``.
+
+    ``coalesce`` evaluates the fast decode once and only falls through to the
+    pattern test when it gives NULL (white space, a bad digit, odd length, or NULL
+    input), so clean values cost one ``unhex``.
+    """
     c = _col(c)
-    return (
+    slow = (
         F.when(c.isNull(), F.lit(None).cast("binary"))
-        .when(_clean_fast(c), F.unhex(c))
         .when(c.rlike(STRICT_HEX_PATTERN), F.unhex(F.regexp_replace(c, HEX_WHITESPACE, "")))
         .otherwise(F.raise_error(F.concat(F.lit(f"invalid hex in {label}: "), c)).cast("binary"))
     )
+    return F.coalesce(_even_length_decode(c), slow)
 
 
 def padded_hex(c: Column | str) -> Column:
