@@ -127,8 +127,10 @@ def write_clustered(
     statistics for row-group skipping; bloom filters help equality lookups on
     high-cardinality columns.
     """
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    writer = df.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by).write.mode(mode)
+    # without an explicit count the range shuffle uses the session's partition
+    # count and adaptive execution sizes the output files from runtime statistics
+    ranged = df.repartitionByRange(num_partitions, *sort_by) if num_partitions else df.repartitionByRange(*sort_by)
+    writer = ranged.sortWithinPartitions(*sort_by).write.mode(mode)
     for c in bloom_columns:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(path)
