@@ -232,7 +232,7 @@ def dedup_dropped_rows(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     keys = ["transaction_id", "index"]
     frames = []
     for table, conv in specs:
-        conv = migrate._guard_key(conv, keys, table)
+        conv = migrate.guard_null_key(conv, keys, table)
         content = [c for c in conv.columns if c != "id"]
         winners = conv.groupBy(*keys).agg(F.min(F.struct("id", *content)).alias("_winner"))
         joined = conv.join(winners, keys).where(F.col("id") != F.col("_winner.id"))

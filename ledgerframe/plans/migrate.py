@@ -36,7 +36,7 @@ from ledgerframe.sources.legacy import read_legacy_table
 from ledgerframe.sources.schemas import SCHEMA_VERSION, SCHEMA_VERSION_KEY, TARGET, TARGET_TABLES
 
 
-def _guard_key(df: DataFrame, cols: list[str], label: str) -> DataFrame:
+def guard_null_key(df: DataFrame, cols: list[str], label: str) -> DataFrame:
     """Make the first key column raise when any key part of the row is NULL."""
     first = cols[0]
     dtype = dict(df.dtypes)[first]
@@ -110,13 +110,13 @@ def migrate_transactions(
 
 def migrate_inputs(inputs: DataFrame) -> DataFrame:
     """Convert every input, then keep the whole row of the lowest legacy id per (transaction_id, index)."""
-    df = _guard_key(convert_inputs(inputs, keep_id=True), ["transaction_id", "index"], "transactions_inputs")
+    df = guard_null_key(convert_inputs(inputs, keep_id=True), ["transaction_id", "index"], "transactions_inputs")
     return dedupe_first(df, ["transaction_id", "index"], "id").drop("id")
 
 
 def migrate_outputs(outputs: DataFrame) -> DataFrame:
     """Convert every output, cut the address prefix, keep the lowest legacy id per key."""
-    df = _guard_key(convert_outputs(outputs, keep_id=True), ["transaction_id", "index"], "transactions_outputs")
+    df = guard_null_key(convert_outputs(outputs, keep_id=True), ["transaction_id", "index"], "transactions_outputs")
     return dedupe_first(df, ["transaction_id", "index"], "id").drop("id")
 
 

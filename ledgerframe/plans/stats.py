@@ -78,7 +78,7 @@ def subnetwork_usage(transactions: DataFrame) -> DataFrame:
 
 def script_type_stats(outputs: DataFrame) -> DataFrame:
     """Per script type of the surviving (lowest id) output rows: count, value, distinct addresses."""
-    conv = migrate._guard_key(
+    conv = migrate.guard_null_key(
         convert.convert_outputs(outputs, keep_id=True, keep_type=True), ["transaction_id", "index"], "transactions_outputs"
     )
     winners = dedupe_first(conv, ["transaction_id", "index"], "id")
