@@ -114,3 +114,42 @@ def test_target_key_report_counts(spark):
     assert got["addresses_transactions"] == (1, 0)
     assert got["vars"] == (1, 0)
     assert got["chain_blocks"] == (0, 0)
+
+
+AUDITS_WITH_SQL = [
+    "validate_legacy_constraints",
+    "check_mapping_unique",
+    "check_required_columns",
+    "check_length_limits",
+    "find_int_overflow",
+    "find_unparseable_mass",
+    "acceptance_flag_mismatch",
+    "subnetwork_case_variants",
+    "address_prefix_audit",
+    "odd_length_pruning_points",
+]
+
+
+def test_audits_match_sql_on_dirty_export(spark, tmp_path):
+    import pytest as _pytest
+
+    from tests.helpers import diff, duckdb_with_views, norm_rows
+    from tests.test_reference_sql import SQL_DIR, job_for
+
+    tables = dirty_tables(spark)
+    tables["vars"] = legacy(spark, "vars", [("k", None), ("k", "v")])
+    tables["tx_id_address_mapping"] = legacy(
+        spark,
+        "tx_id_address_mapping",
+        [(1, "01", "chain:qq", 1, True), (2, "01", "chain:qq", 1, None), (3, "a" * 66, "chain:" + "x" * 70, None, None), (3, None, "bad", 5, False)],
+    )
+    tables["address_labels"] = spark.createDataFrame([], "label_id long, address string, name string, source string, updated_at timestamp_ntz")
+    folder = str(tmp_path / "dirty")
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    con = duckdb_with_views(folder, list(tables))
+    for name in AUDITS_WITH_SQL:
+        expected = norm_rows(con.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall())
+        actual = norm_rows(job_for(name)(spark, folder).collect())
+        if actual != expected:
+            _pytest.fail(f"{name}\n{diff(actual, expected)}")
