@@ -127,6 +127,7 @@ AUDITS_WITH_SQL = [
     "subnetwork_case_variants",
     "address_prefix_audit",
     "odd_length_pruning_points",
+    "preflight_migration_check",
 ]
 
 
@@ -153,3 +154,14 @@ def test_audits_match_sql_on_dirty_export(spark, tmp_path):
         actual = norm_rows(job_for(name)(spark, folder).collect())
         if actual != expected:
             _pytest.fail(f"{name}\n{diff(actual, expected)}")
+
+
+def test_preflight_matches_sql_on_odd_export(spark, odd_dir):
+    from tests.helpers import diff, duckdb_with_views, norm_rows
+    from tests.test_reference_sql import SQL_DIR, TABLES
+
+    con = duckdb_with_views(odd_dir, TABLES)
+    expected = norm_rows(con.execute((SQL_DIR / "preflight_migration_check.sql").read_text()).fetchall())
+    actual = norm_rows(audits.preflight_migration_check_job(spark, odd_dir).collect())
+    assert actual == expected, diff(actual, expected)
+    assert sum(expected.values()) > 0
