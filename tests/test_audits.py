@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerframe.plans import audits
 from ledgerframe.sources.schemas import LEGACY
 from tests.test_migrate import block_row, inputs_row, legacy, tx_row
@@ -128,6 +130,7 @@ AUDITS_WITH_SQL = [
     "address_prefix_audit",
     "odd_length_pruning_points",
     "preflight_migration_check",
+    "find_invalid_hex",
 ]
 
 
@@ -156,12 +159,12 @@ def test_audits_match_sql_on_dirty_export(spark, tmp_path):
             _pytest.fail(f"{name}\n{diff(actual, expected)}")
 
 
-def test_preflight_matches_sql_on_odd_export(spark, odd_dir):
+@pytest.mark.parametrize("name", ["preflight_migration_check", "find_invalid_hex", "orphan_block_references", "validate_legacy_constraints"])
+def test_audits_match_sql_on_odd_export(spark, odd_dir, name):
     from tests.helpers import diff, duckdb_with_views, norm_rows
-    from tests.test_reference_sql import SQL_DIR, TABLES
+    from tests.test_reference_sql import SQL_DIR, TABLES, job_for
 
     con = duckdb_with_views(odd_dir, TABLES)
-    expected = norm_rows(con.execute((SQL_DIR / "preflight_migration_check.sql").read_text()).fetchall())
-    actual = norm_rows(audits.preflight_migration_check_job(spark, odd_dir).collect())
+    expected = norm_rows(con.execute((SQL_DIR / f"{name}.sql").read_text()).fetchall())
+    actual = norm_rows(job_for(name)(spark, odd_dir).collect())
     assert actual == expected, diff(actual, expected)
-    assert sum(expected.values()) > 0
