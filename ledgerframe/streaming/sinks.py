@@ -1,12 +1,12 @@
 """An append-only target table fed by micro-batches, safe to replay.
 
-Each micro-batch writes its rows to ``<target>/batch_id=<n>/`` in one Spark job.
-Spark commits a job's files only when all its tasks succeed (and then adds
-``_SUCCESS``), so a batch is either fully visible or absent.  When a query
-restarts from its checkpoint and replays batch ``n``, a committed
-``batch_id=<n>`` is recognised and skipped; an uncommitted attempt left no data
-files behind, so the batch is simply written.  Rows are therefore written
-exactly once, without deleting anything.
+Each micro-batch writes its rows to a fresh ``<target>/batch_id=<n>/attempt=<k>/``
+folder in one Spark job, which adds ``_SUCCESS`` when it commits.  Readers use
+the first committed attempt of each batch only, so an attempt that was
+interrupted (even half way through its commit) is never read.  When a query
+restarts from its checkpoint and replays batch ``n``, a committed attempt is
+recognised and the batch is skipped.  Rows are therefore visible exactly once,
+without deleting anything.
 """
 
 from __future__ import annotations
@@ -19,6 +19,14 @@ from ledgerframe.sources import tables as store
 
 
 class BatchTable:
+    """Rows of each micro-batch under ``<path>/batch_id=<n>/attempt=<k>/``.
+
+    Every write goes to a new attempt folder and readers take, per batch, the
+    lowest attempt that Spark committed (``_SUCCESS``).  Files left by an
+    attempt whose commit never finished are therefore never read, and a replay
+    of a committed batch is skipped.  One glob listing finds all commits.
+    """
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -27,29 +35,38 @@ class BatchTable:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
-    def committed(self, batch_id: int) -> bool:
-        return store.is_committed(self.spark, self.batch_path(batch_id))
+    def _committed(self) -> dict[int, str]:
+        fs, pattern = store._hadoop_path(self.spark, f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        best: dict[int, tuple[int, str]] = {}
+        for status in found:
+            attempt_dir = status.getPath().getParent()
+            batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+            attempt = int(attempt_dir.getName().split("=", 1)[1])
+            if batch not in best or attempt < best[batch][0]:
+                best[batch] = (attempt, str(attempt_dir))
+        return {b: p for b, (_, p) in best.items()}
 
-    def exists(self) -> bool:
-        return any(d.startswith("batch_id=") for d in store.list_dirs(self.spark, self.path))
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
 
-    def read(self, with_batch: bool = False) -> DataFrame:
+    def read(self, with_batch: bool = False, before: int | None = None) -> DataFrame:
         cols = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch else [])
-        if not self.exists():
+        paths = [p for b, p in sorted(self._committed().items()) if before is None or b < before]
+        if not paths:
             empty = self.spark.createDataFrame([], self.schema)
             return empty.withColumn("batch_id", F.lit(None).cast("bigint")) if with_batch else empty
-        full = StructType(self.schema.fields + [StructField("batch_id", LongType())])
-        return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path + "/batch_id=*").select(*cols)
+        full = StructType(self.schema.fields + [StructField("batch_id", LongType()), StructField("attempt", LongType())])
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).select(*cols)
 
     def earlier(self, batch_id: int) -> DataFrame:
         """Rows written by batches before ``batch_id``."""
-        if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        return self.read(with_batch=True).where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self.read(before=batch_id)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("append").parquet(self.batch_path(batch_id))
+        attempt = len(store.list_dirs(self.spark, self.batch_path(batch_id)))
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}/attempt={attempt}")
 
 
 def legacy_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

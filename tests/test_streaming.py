@@ -104,3 +104,18 @@ def test_double_spend_alerts_once(spark, tmp_path):
     out = aggregates.stream_double_spend_alerts(spark, f"{src}/*", target, str(tmp_path / "c"), files_per_batch=1)
     assert [(bytes(r.previous_outpoint_hash), r.previous_outpoint_index, r.spenders) for r in out.collect()] == [(b"\xaa", 0, 3)]
     assert spark.read.parquet(f"{target}/alerts").count() == 1
+
+
+def test_interrupted_batch_attempt_is_never_read(spark, tmp_path):
+    from ledgerframe.streaming.sinks import BatchTable
+
+    table = BatchTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "k long").schema)
+    rows = spark.createDataFrame([(1,), (2,)], "k long")
+    # files of an attempt whose commit never finished: data present, no _SUCCESS
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.batch_path(0)}/attempt=0")
+    assert not table.committed(0) and table.read().count() == 0
+    table.write(rows, 0)
+    assert table.committed(0)
+    assert sorted(r.k for r in table.read().collect()) == [1, 2]
+    table.write(spark.createDataFrame([(3,)], "k long"), 1)
+    assert sorted(r.k for r in table.earlier(1).collect()) == [1, 2]
