@@ -313,3 +313,50 @@ def daily_fee_stats(transaction_times: DataFrame, inputs: DataFrame, outputs: Da
 def daily_fee_stats_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
     x = LegacyExport(spark, legacy_dir)
     return daily_fee_stats(x.transaction_times, x.migrated_inputs, x.migrated_outputs)
+
+
+def address_balance_history(transaction_times: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Per address and UTC day: amounts received and spent, and the balance at the end of the day.
+
+    Received: outputs of accepted transactions, dated by their transaction.
+    Spent: those outputs once an accepted transaction spends them, dated by the
+    first such spender.  Events whose date is unknown (no block_time) fall on a
+    NULL day that sorts before every dated day, so the last balance of each
+    address always equals its unspent total.  The running sum is a window per
+    address over at most one row per day, never over the address's outputs.
+    """
+    from ledgerframe.functions import utc_day_from_millis
+
+    acc = transaction_times.where("accepted").select("transaction_id", "block_time")
+    outs = (
+        outputs.where(F.col("script_public_key_address").isNotNull())
+        .join(acc, "transaction_id")
+        .select("transaction_id", "index", F.col("script_public_key_address").alias("address"), "amount", utc_day_from_millis("block_time").alias("day"))
+    )
+    spends = (
+        inputs.join(acc, "transaction_id")
+        .where(F.col("previous_outpoint_hash").isNotNull() & F.col("previous_outpoint_index").isNotNull())
+        .groupBy(F.col("previous_outpoint_hash").alias("transaction_id"), F.col("previous_outpoint_index").alias("index"))
+        .agg(F.min("block_time").alias("spent_ms"))
+    )
+    received = outs.groupBy("address", "day").agg(F.sum("amount").alias("_r"))
+    spent = (
+        outs.drop("day")
+        .join(spends, ["transaction_id", "index"])
+        .groupBy("address", utc_day_from_millis("spent_ms").alias("day"))
+        .agg(F.sum("amount").alias("_s"))
+    )
+    r, s = received.alias("r"), spent.alias("s")
+    daily = r.join(s, (F.col("r.address") == F.col("s.address")) & F.col("r.day").eqNullSafe(F.col("s.day")), "full_outer").select(
+        F.coalesce("r.address", "s.address").alias("address"),
+        F.when(F.col("r.address").isNotNull(), F.col("r.day")).otherwise(F.col("s.day")).alias("day"),
+        F.coalesce("_r", F.lit(0)).cast("bigint").alias("received"),
+        F.coalesce("_s", F.lit(0)).cast("bigint").alias("spent"),
+    )
+    w = Window.partitionBy("address").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("balance", F.sum(F.col("received") - F.col("spent")).over(w).cast("bigint"))
+
+
+def address_balance_history_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
+    x = LegacyExport(spark, legacy_dir)
+    return address_balance_history(x.transaction_times, x.migrated_inputs, x.migrated_outputs)

@@ -196,3 +196,18 @@ def test_chain_flag_mismatch_against_walk(spark, sf001):
     expected = {(bytes.fromhex(h), flag, h in chain) for h, _, _, _, flag in rows if flag is None or flag != (h in chain)}
     got = {(bytes(r.hash), r.is_chain_block, r.on_chain) for r in chain_flag_mismatch_job(spark, sf001).collect()}
     assert got == expected
+
+
+def test_balance_history_ends_at_unspent_totals(spark, sf001):
+    from ledgerframe.plans import ledger
+
+    history = ledger.address_balance_history_job(spark, sf001).collect()
+    by_address = {}
+    for r in history:
+        by_address.setdefault(r.address, []).append(r)
+    # the NULL day sorts first, then days ascending; the last row closes the history
+    last = {a: sorted(rows, key=lambda r: (r.day is not None, r.day))[-1].balance for a, rows in by_address.items()}
+    totals = {r.address: r.received - r.spent for r in ledger.address_received_spent_job(spark, sf001).collect()}
+    assert last == totals
+    balances = {r.address: r.balance for r in ledger.address_balances_job(spark, sf001).collect()}
+    assert {a: b for a, b in totals.items() if b} == {a: b for a, b in balances.items() if b}
