@@ -8,9 +8,11 @@ merged into the target without rewriting it:
 * the address map accepts no collision at all;
 * the label feed replaces each address's row by its newest label.
 
-Every merge writes its new rows in one Spark job appended to the target folder.
-Bad values raise inside that job, and Spark commits a job's files only when
-every task succeeded, so a failed merge leaves the target unchanged.
+A target is a ``BatchTable``: the first load is batch 0 and every merge writes
+its new rows as the next batch, in one Spark job, into a fresh attempt folder.
+Readers only see attempts that Spark committed, so a merge that fails (a bad
+value raises inside the job) or is interrupted during its commit leaves the
+target as it was.
 """
 
 from __future__ import annotations
@@ -25,58 +27,53 @@ from ledgerframe.plans.export import LegacyExport
 from ledgerframe.plans.stats import known_addresses
 from ledgerframe.sources import tables as store
 from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, TARGET
+from ledgerframe.sources.tables import BatchTable
 
 
-def _target(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(TARGET[table].schema).parquet(path)
-
-
-def merge_keep_existing(spark: SparkSession, target_path: str, table: str, new_rows: DataFrame) -> DataFrame:
-    """Append the rows of ``new_rows`` whose key the target does not hold yet."""
+def merge_keep_existing(target: BatchTable, table: str, new_rows: DataFrame) -> DataFrame:
+    """Append, as the target's next batch, the rows whose key the target does not hold yet."""
     keys = list(TARGET[table].key)
-    existing = _target(spark, target_path, table).select(*keys)
-    fresh = new_rows.join(existing, keys, "left_anti")
-    store.write_table(store.conform(fresh, TARGET[table]), target_path, mode="append")
-    return _target(spark, target_path, table)
+    fresh = new_rows.join(target.read().select(*keys), keys, "left_anti")
+    target.write(store.conform(fresh, TARGET[table]), target.next_batch_id())
+    return target.read()
 
 
-def append_rejecting_collisions(spark: SparkSession, target_path: str, table: str, new_rows: DataFrame) -> DataFrame:
-    """Append ``new_rows``; any key already present, repeated or NULL fails before writing."""
+def append_rejecting_collisions(target: BatchTable, table: str, new_rows: DataFrame) -> DataFrame:
+    """Append ``new_rows`` as the next batch; a key already present, repeated or NULL fails before writing."""
     keys = list(TARGET[table].key)
     batch = new_rows.checkpoint()
     require_primary_key(batch, keys, f"{table} batch")
-    existing = _target(spark, target_path, table).select(*keys)
-    require_empty(batch.select(*keys).join(existing, keys, "left_semi"), f"{table}: batch key already present")
-    store.write_table(store.conform(batch, TARGET[table]), target_path, mode="append")
-    return _target(spark, target_path, table)
+    require_empty(batch.select(*keys).join(target.read().select(*keys), keys, "left_semi"), f"{table}: batch key already present")
+    target.write(store.conform(batch, TARGET[table]), target.next_batch_id())
+    return target.read()
 
 
-def _initial(spark: SparkSession, location: str, table: str, df: DataFrame) -> str:
-    path = store.staged_path(location, table, store.new_run_id())
-    store.write_table(store.conform(df, TARGET[table]), path)
-    return path
+def _initial(spark: SparkSession, location: str, table: str, df: DataFrame) -> BatchTable:
+    target = BatchTable(spark, store.staged_path(location, table, store.new_run_id()), TARGET[table].schema)
+    target.write(store.conform(df, TARGET[table]), 0)
+    return target
 
 
 def merge_inputs_batch(spark: SparkSession, inputs: DataFrame, cutoff_id: int, location: str) -> DataFrame:
     """Migrate inputs with ``id <= cutoff_id``, then merge the rest as a later batch."""
-    path = _initial(spark, location, "transactions_inputs", migrate.migrate_inputs(inputs.where(F.col("id") <= cutoff_id)))
+    target = _initial(spark, location, "transactions_inputs", migrate.migrate_inputs(inputs.where(F.col("id") <= cutoff_id)))
     later = migrate.migrate_inputs(inputs.where(F.col("id") > cutoff_id))
-    return merge_keep_existing(spark, path, "transactions_inputs", later)
+    return merge_keep_existing(target, "transactions_inputs", later)
 
 
 def merge_outputs_batch(spark: SparkSession, outputs: DataFrame, cutoff_id: int, location: str) -> DataFrame:
     """Migrate outputs with ``id <= cutoff_id``, then merge the rest as a later batch."""
-    path = _initial(spark, location, "transactions_outputs", migrate.migrate_outputs(outputs.where(F.col("id") <= cutoff_id)))
+    target = _initial(spark, location, "transactions_outputs", migrate.migrate_outputs(outputs.where(F.col("id") <= cutoff_id)))
     later = migrate.migrate_outputs(outputs.where(F.col("id") > cutoff_id))
-    return merge_keep_existing(spark, path, "transactions_outputs", later)
+    return merge_keep_existing(target, "transactions_outputs", later)
 
 
 def append_address_map_batch(spark: SparkSession, mapping: DataFrame, cutoff_id: int, location: str) -> DataFrame:
     """Migrate mapping rows with ``id <= cutoff_id``, then append the rest, rejecting collisions."""
     first = migrate.migrate_address_map(mapping.where(F.col("id") <= cutoff_id))
-    path = _initial(spark, location, "addresses_transactions", first)
+    target = _initial(spark, location, "addresses_transactions", first)
     later = migrate.migrate_address_map(mapping.where(F.col("id") > cutoff_id), check_keys=False)
-    return append_rejecting_collisions(spark, path, "addresses_transactions", later)
+    return append_rejecting_collisions(target, "addresses_transactions", later)
 
 
 def upsert_addresses_known(spark: SparkSession, labels: DataFrame, location: str) -> DataFrame:

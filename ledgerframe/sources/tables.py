@@ -21,6 +21,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerframe.errors import MigrationError
@@ -194,3 +195,58 @@ def publish_staged_table(
             raise MigrationError(f"{spec.name}: staged copy failed validation: {bad[0]}")
     publish(spark, location, [(spec.name, path, staged.count())], run_id)
     return staged
+
+
+class BatchTable:
+    """Rows of each micro-batch under ``<path>/batch_id=<n>/attempt=<k>/``.
+
+    Every write goes to a new attempt folder and readers take, per batch, the
+    lowest attempt that Spark committed (``_SUCCESS``).  Files left by an
+    attempt whose commit never finished are therefore never read, and a replay
+    of a committed batch is skipped.  One glob listing finds all commits.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def _committed(self) -> dict[int, str]:
+        fs, pattern = _hadoop_path(self.spark, f"{self.path}/batch_id=*/attempt=*/_SUCCESS")
+        found = fs.globStatus(pattern) or []
+        best: dict[int, tuple[int, str]] = {}
+        for status in found:
+            attempt_dir = status.getPath().getParent()
+            batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+            attempt = int(attempt_dir.getName().split("=", 1)[1])
+            if batch not in best or attempt < best[batch][0]:
+                best[batch] = (attempt, str(attempt_dir))
+        return {b: p for b, (_, p) in best.items()}
+
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self._committed()
+
+    def next_batch_id(self) -> int:
+        done = self._committed()
+        return max(done) + 1 if done else 0
+
+    def read(self, with_batch: bool = False, before: int | None = None) -> DataFrame:
+        cols = [f.name for f in self.schema.fields] + (["batch_id"] if with_batch else [])
+        paths = [p for b, p in sorted(self._committed().items()) if before is None or b < before]
+        if not paths:
+            empty = self.spark.createDataFrame([], self.schema)
+            return empty.withColumn("batch_id", F.lit(None).cast("bigint")) if with_batch else empty
+        full = StructType(self.schema.fields + [StructField("batch_id", LongType()), StructField("attempt", LongType())])
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths).select(*cols)
+
+    def earlier(self, batch_id: int) -> DataFrame:
+        """Rows written by batches before ``batch_id``."""
+        return self.read(before=batch_id)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in self.schema.fields]
+        attempt = len(list_dirs(self.spark, self.batch_path(batch_id)))
+        df.select(*cols).write.mode("errorifexists").parquet(f"{self.batch_path(batch_id)}/attempt={attempt}")
