@@ -30,15 +30,20 @@ def find_job(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerframe")
     sub = parser.add_subparsers(dest="command", required=True)
-    for cmd in ("preflight", "migrate", "resume"):
-        p = sub.add_parser(cmd)
-        p.add_argument("--legacy", required=True)
+    helps = {
+        "preflight": "list legacy rows that would make the migration fail (exit 1 if any)",
+        "migrate": "migrate the legacy export into a fresh target location and publish it",
+        "resume": "finish a migration that stopped part way at the target location",
+    }
+    for cmd, text in helps.items():
+        p = sub.add_parser(cmd, help=text)
+        p.add_argument("--legacy", required=True, help="folder holding <table>.parquet for each legacy table")
         if cmd != "preflight":
-            p.add_argument("--target", required=True)
-    rep = sub.add_parser("report")
-    rep.add_argument("name")
-    rep.add_argument("--legacy", required=True)
-    rep.add_argument("--out", required=True)
+            p.add_argument("--target", required=True, help="location of the version-1 tables")
+    rep = sub.add_parser("report", help="run one report job and write its rows as Parquet")
+    rep.add_argument("name", help="job name, e.g. address_balances or daily_transaction_stats")
+    rep.add_argument("--legacy", required=True, help="folder holding <table>.parquet for each legacy table")
+    rep.add_argument("--out", required=True, help="new output folder")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
