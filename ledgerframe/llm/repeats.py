@@ -31,14 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.workspace import staged, table
+from ledgerframe.llm.workspace import shared_folder, staged, table
 
 LENGTH = 50
 #: A perfect difference set: every step modulo 21 is a difference of two of its members.
 PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 NAME = 27
-BUCKET_BYTES = 32_000_000
-BLOCK_BYTES = 2_000_000
+#: Text bytes that a bucket, a file of texts and a step of work within a file stand for.
+BUCKET_BYTES = 8_000_000
+PART_BYTES = 12_000_000
+BLOCK_BYTES = 500_000
 #: Stands for a null document id: such documents come last.
 LAST = (1 << 63) - 1
 
@@ -211,11 +213,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     sizes = staged(rows.select("id", size, *same), "repeats-sizes")
     first = staged(sizes.where(F.col("n_bytes") >= LENGTH).groupBy("a", "b").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("a", "b", "low"), "repeats-first")
     copies = sizes.join(first, ["a", "b"]).where("id > low").select("id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"), F.lit(hashlib.sha256().hexdigest()).alias("kept_sha256"))
-    originals = staged(rows.select("*", *same).join(first, ["a", "b"], "left").where("low is null or id <= low or octet_length(text) < 50").select("id", "text"), "repeats-texts")
-    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    found = sizes.agg(F.count("*"), F.sum("n_bytes")).first()
+    total = found[1] or 0
+    originals = rows.select("*", *same).join(first, ["a", "b"], "left").where("low is null or id <= low").select("id", "text")
+    folder = shared_folder(docs.sparkSession, "repeats-texts")
+    originals.write.option("maxRecordsPerFile", int(found[0] * PART_BYTES / max(total, PART_BYTES)) + 1).parquet(folder)
+    originals = docs.sparkSession.read.schema(originals.schema).parquet(folder)
     bits = min(max(int(total // BUCKET_BYTES).bit_length(), 3), 24)
     files = staged(originals.select(F.col("_metadata.file_path").alias("path")).distinct().select("path", F.xxhash64("path").alias("part")), "repeats-files")
 
+    parts = max(files.count(), 1)
+
     def send_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, part in zip(batch["path"].to_pylist(), batch["part"].to_pylist(), strict=True):
@@ -259,13 +267,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return answers.groupBy("part").agg(F.sort_array(F.collect_list(one)).alias(name))
 
     answer = "part long, bucket long, n long, bits binary"
-    spread = files.repartition("part")
+    spread = files.repartition(parts, "part")
     sent = spread.mapInArrow(send_names, "part long, bucket long, sent binary")
     first_answers = by_part(staged(sent.groupBy("bucket").applyInArrow(_bucket_answers, answer), "repeats-name-answers"), "names")
     files = staged(files.join(first_answers, "part", "left"), "repeats-named-files")
-    sent = files.repartition("part").mapInArrow(send_passages, "part long, bucket long, sent binary, docs binary")
+    sent = files.repartition(parts, "part").mapInArrow(send_passages, "part long, bucket long, sent binary, docs binary")
     second_answers = by_part(staged(sent.groupBy("bucket").applyInArrow(_passage_answers, answer), "repeats-passage-answers"), "passages")
-    rest = files.join(second_answers, "part", "left").repartition("part").mapInArrow(cut_texts, RESULT)
+    rest = files.join(second_answers, "part", "left").repartition(parts, "part").mapInArrow(cut_texts, RESULT)
     doc_id = F.when(F.col("id") < LAST, F.col("id")).alias("doc_id")
     return rest.unionByName(copies).select(doc_id, "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
