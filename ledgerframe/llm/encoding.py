@@ -14,8 +14,8 @@ import re
 
 import numpy as np
 
-#: Encoded chunks kept per worker; a full cache starts again empty, results do not change.
-CACHED_CHUNKS = 2_000_000
+#: Chunks that each of the two cache generations holds (about 50 MB).
+GENERATION = 200_000
 
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -27,6 +27,8 @@ class TextEncoder:
 
     ``definition`` is the JSON of a tokenizer of the ``tokenizers`` library.
     Ids take two bytes each if the vocabulary allows, else four (``width``).
+    The cache has two generations: once the newer is full it becomes the older,
+    and chunks in use move over, so rare ones drop out.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -35,46 +37,52 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = id_width(definition)
         self.end = np.array([end_id], f"<u{self.width}").tobytes()
-        self.cache: dict[str, bytes] = {}
         self.kind = _kind(json.loads(definition))
+        self.lead = " " if self.kind == "spaced words" else ""
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _chunks(self, text: str) -> list[str]:
-        if self.kind == "words":
-            return text.replace("\n", " ").split(" ")
-        if self.kind == "spaced words":
-            if _LOOSE_SPACE.search(text):
-                return _BEFORE_SPACED_WORD.split(text)
-            first, *rest = text.split(" ")
-            return [first, *[" " + x for x in rest]]
-        return [text]
+    def _direct(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _learn(self, chunks: set[str]) -> None:
         """Encode chunks; a word and the marks behind it are encoded apart, as words repeat more than their marks."""
         cut = {}
         for chunk in chunks:
             stem = chunk.rstrip(_TRAILING_MARKS)
-            if stem != chunk and stem and stem[-1].isalpha() and self.kind:
-                cut[chunk] = (stem, chunk[len(stem):])
-        wanted = list({p for c in chunks for p in cut.get(c, (c,))}.difference(self.cache))
-        for part, encoded in zip(wanted, self.tokenizer.encode_batch(wanted, add_special_tokens=False), strict=True):
-            self.cache[part] = np.array(encoded.ids, f"<u{self.width}").tobytes()
-        for chunk, (stem, marks) in cut.items():
-            self.cache[chunk] = self.cache[stem] + self.cache[marks]
+            if stem != chunk and stem and stem[-1].isalpha():
+                cut[chunk] = (stem, chunk[len(stem) :])
+        stems = list({cut[c][0] if c in cut else c for c in chunks}.difference(self.newer))
+        self.newer.update(zip(stems, self._direct([self.lead + x for x in stems]), strict=True))
+        marks = list({m for _, m in cut.values()})
+        ids = dict(zip(marks, self._direct(marks), strict=True))
+        self.newer.update((chunk, self.newer[stem] + ids[end]) for chunk, (stem, end) in cut.items())
+
+    def _joined(self, chunks: list[str]) -> bytes:
+        missing = set(chunks).difference(self.newer)
+        if missing:
+            if len(self.newer) > GENERATION:
+                self.older, self.newer = self.newer, {}
+                missing = set(chunks)
+            known = missing.intersection(self.older)
+            self.newer.update((c, self.older[c]) for c in known)
+            self._learn(missing - known)
+        return b"".join(map(self.newer.__getitem__, chunks))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` (null counts as empty) and the end id."""
         if not text:
             return self.end
-        chunks = self._chunks(text)
-        if not self.kind:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, f"<u{self.width}").tobytes() + self.end
-        if missing := set(chunks).difference(self.cache):
-            if len(self.cache) > CACHED_CHUNKS:
-                self.cache.clear()
-                missing = set(chunks)
-            self._learn(list(missing))
-        return b"".join(map(self.cache.__getitem__, chunks)) + self.end
+        if self.kind == "words":
+            return self._joined(text.replace("\n", " ").split(" ")) + self.end
+        if self.kind == "spaced words":
+            if _LOOSE_SPACE.search(text):
+                first, *rest = _BEFORE_SPACED_WORD.split(text)
+                rest = [x[1:] for x in rest]
+            else:
+                first, *rest = text.split(" ")
+            return self._direct([first])[0] + self._joined(rest) + self.end
+        return self._direct([text])[0] + self.end
 
 
 def tokenizer_definition(name: str) -> str:
