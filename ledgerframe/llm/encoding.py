@@ -14,8 +14,8 @@ import re
 
 import numpy as np
 
-#: Chunks that each of the two cache generations holds (about 50 MB).
-GENERATION = 200_000
+#: Chunks that each of the two cache generations holds (about 60 MB).
+GENERATION = 300_000
 
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -64,9 +64,10 @@ class TextEncoder:
             if len(self.newer) > GENERATION:
                 self.older, self.newer = self.newer, {}
                 missing = set(chunks)
-            known = missing.intersection(self.older)
-            self.newer.update((c, self.older[c]) for c in known)
-            self._learn(missing - known)
+            known = {c: self.older[c] for c in missing if c in self.older}
+            self.newer.update(known)
+            if len(known) < len(missing):
+                self._learn(missing.difference(known))
         return b"".join(map(self.newer.__getitem__, chunks))
 
     def encode(self, text: str | None) -> bytes:
