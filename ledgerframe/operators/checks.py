@@ -76,8 +76,3 @@ def require_empty(violations: DataFrame, message: str) -> None:
 def require_primary_key(df: DataFrame, keys: list[str], label: str) -> None:
     """Fail when a key value repeats or has a NULL part."""
     require_empty(check_primary_key(df.select(*keys), keys), f"{label}: repeated or null key {tuple(keys)}")
-
-
-def null_key_guard(cols: list[str], label: str) -> Column:
-    """Expression that fails the query when a key part is NULL (TRUE otherwise)."""
-    return F.when(_any_null(cols), F.raise_error(F.lit(f"{label}: null key part in {tuple(cols)}"))).otherwise(F.lit(True))

@@ -48,17 +48,9 @@ def convert_epoch_millis_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return _replace(df, cols, epoch_millis)
 
 
-def strip_prefix_columns(df: DataFrame, cols: list[str], n: int = 6) -> DataFrame:
-    return _replace(df, cols, lambda c: strip_prefix(c, n))
-
-
 def narrow_int_columns(df: DataFrame, cols: list[str], table: str = "table") -> DataFrame:
     return _replace(df, cols, lambda c: narrow_to_smallint(c, f"{table}.{c}"))
 
 
-def parse_int_columns(df: DataFrame, cols: list[str], table: str = "table") -> DataFrame:
-    return _replace(df, cols, lambda c: parse_int(c, f"{table}.{c}"))
-
-
 def widen_int_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     return _replace(df, cols, widen_to_bigint)

@@ -4,8 +4,8 @@
   single-successor pointer (pointer doubling: O(log path length) rounds).
 * ``connected_components`` -- alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
-  O(log^2 n) rounds, each a group-by and a join; no group ever collects its
-  members into one task.
+  O(log^2 n) rounds, each a group-by and a join.  The grouped side is
+  checkpointed before the join, so that Spark can split the edges of a hub.
 * ``breadth_first`` -- least hop count from a seed set over directed edges, one
   join per hop, stopping when the frontier is empty.
 
@@ -59,7 +59,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     adj = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    low = adj.groupBy("src").agg(F.min("dst").alias("_m"))
+    low = _cut(adj.groupBy("src").agg(F.min("dst").alias("_m")))
     out = adj.join(low, "src").where(F.col("dst") > F.col("src")).select(
         F.col("dst").alias("src"), F.least(F.col("_m"), F.col("src")).alias("dst")
     )
@@ -68,7 +68,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     # canonical edges have src < dst: view each as (u = dst, smaller neighbour v = src)
-    low = edges.groupBy("dst").agg(F.min("src").alias("_m"))
+    low = _cut(edges.groupBy("dst").agg(F.min("src").alias("_m")))
     j = edges.join(low, "dst")
     neighbours = j.select(F.col("src").alias("src"), F.col("_m").alias("dst"))
     own = low.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))

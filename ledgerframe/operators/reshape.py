@@ -2,22 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Dictionaries up to this many rows are numbered in one ordered window; larger
-# ones use the distributed range-partition numbering.
-SINGLE_TASK_NUMBERING_LIMIT = 1_000_000
-# Join dimensions with at most this many rows are broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def project_columns(df: DataFrame, mapping: dict[str, Column | str]) -> DataFrame:
-    """Keep, rename, convert and reorder columns: ``{target_name: source column}``."""
-    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
 def add_null_column(df: DataFrame, name: str, data_type: DataType | str) -> DataFrame:
     """Add a typed all-NULL column."""
     return df.withColumn(name, F.lit(None).cast(data_type))
@@ -37,22 +25,15 @@ def distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def assign_surrogate_ids(df: DataFrame, order_by: str, id_col: str = "id", expected_rows: int | None = None) -> DataFrame:
+def assign_surrogate_ids(df: DataFrame, order_by: str, id_col: str = "id") -> DataFrame:
     """Number rows 1, 2, 3... in ascending order of a unique ``order_by`` column.
 
-    Small dictionaries (the common case) are numbered in a single ordered window.
-    Larger ones are range-partitioned and sorted, each partition numbers its own
-    rows, and a per-partition offset table (one row per partition, so its size
-    is bounded by the partition count) is broadcast to shift them into one
+    Rows are range-partitioned and sorted, each partition numbers its own, and
+    the partitions' row counts (one row per partition) shift them into one
     global sequence.
     """
-    n = expected_rows if expected_rows is not None else df.count()
-    if n <= SINGLE_TASK_NUMBERING_LIMIT:
-        w = Window.orderBy(F.col(order_by).asc())
-        return df.select(F.row_number().over(w).cast("int").alias(id_col), *df.columns)
-    parts = max(1, n // SINGLE_TASK_NUMBERING_LIMIT + 1)
     ordered = (
-        df.repartitionByRange(parts, order_by)
+        df.repartitionByRange(order_by)
         .sortWithinPartitions(order_by)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -62,22 +43,17 @@ def assign_surrogate_ids(df: DataFrame, order_by: str, id_col: str = "id", expec
     offsets = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = offsets.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return ordered.join(F.broadcast(offsets), "_pid").select(
+    return ordered.join(offsets, "_pid").select(
         (F.col("_offset") + F.expr(f"_mid & {low_bits}") + 1).cast("int").alias(id_col), *df.columns
     )
 
 
-def dictionary_encode(
-    df: DataFrame, dim: DataFrame, on: str, id_col: str, out_col: str, dim_rows: int | None = None
-) -> DataFrame:
+def dictionary_encode(df: DataFrame, dim: DataFrame, on: str, id_col: str, out_col: str) -> DataFrame:
     """Swap the text in ``on`` for its dictionary id (inner join on exact text).
 
-    The dimension is broadcast when its row count is known to be within
-    ``BROADCAST_ROW_LIMIT``; otherwise the join is left to a shuffle join.
+    Spark broadcasts the dictionary if its measured size allows, and else joins by shuffle.
     """
     d = dim.select(F.col(on).alias("_dict_value"), F.col(id_col).alias("_dict_id"))
-    if dim_rows is not None and dim_rows <= BROADCAST_ROW_LIMIT:
-        d = F.broadcast(d)
     joined = df.join(d, df[on] == d["_dict_value"], "inner")
     cols = [F.col("_dict_id").alias(out_col) if c == on else F.col(c) for c in df.columns]
     return joined.select(*cols)

@@ -223,7 +223,8 @@ def dedup_dropped_rows(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     The winner of each key is found with a partial aggregation (the least
     ``(id, content)`` struct), so a key repeated across a large share of the
     table is reduced before the shuffle; every row is then joined to its key's
-    single winner row, a join whose hot keys the adaptive planner can split.
+    single winner row.  The winners are checkpointed first, so that Spark can
+    split a hot key in that join.
     """
     specs = [
         ("transactions_inputs", convert.convert_inputs(inputs, keep_id=True)),
@@ -234,7 +235,7 @@ def dedup_dropped_rows(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     for table, conv in specs:
         conv = migrate.guard_null_key(conv, keys, table)
         content = [c for c in conv.columns if c != "id"]
-        winners = conv.groupBy(*keys).agg(F.min(F.struct("id", *content)).alias("_winner"))
+        winners = conv.groupBy(*keys).agg(F.min(F.struct("id", *content)).alias("_winner")).checkpoint()
         joined = conv.join(winners, keys).where(F.col("id") != F.col("_winner.id"))
         same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_winner.{c}")) for c in content])
         frames.append(
@@ -362,18 +363,22 @@ def check_target_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
     """Repeated and NULL keys of the ten keyed target tables, computed before any key check."""
     tx = tables["transactions"]
     stamp = spark.createDataFrame([(SCHEMA_VERSION_KEY, SCHEMA_VERSION)], TARGET["vars"].schema)
-    subnet_values = tx.select("subnetwork_id").distinct()
+
+    def deduplicated(df: DataFrame) -> DataFrame:
+        # rows with a NULL key part have no key to be deduplicated by: all of them count
+        whole = F.col("transaction_id").isNotNull() & F.col("index").isNotNull()
+        return dedupe_first(df.where(whole), ["transaction_id", "index"], "id").unionByName(df.where(~whole))
+
     targets = {
         "vars": tables["vars"].select("key", "value").unionByName(stamp),
         "chain_blocks": migrate.empty_table(spark, "chain_blocks"),
         "blocks": convert.convert_blocks(tables["blocks"]),
-        # dictionary ids are unique by construction; any distributed unique id counts the same
-        "subnetworks": subnet_values.select(F.monotonically_increasing_id().alias("id")),
+        "subnetworks": migrate.build_subnetworks(tx),
         "blocks_transactions": convert.convert_bridge(tx, null_elements_fail=False),
         "transactions_acceptances": convert.convert_acceptances(tx),
         "transactions": convert.convert_transactions(tx),
-        "transactions_inputs": dedupe_first(convert.convert_inputs(tables["transactions_inputs"]), ["transaction_id", "index"], "id"),
-        "transactions_outputs": dedupe_first(convert.convert_outputs(tables["transactions_outputs"]), ["transaction_id", "index"], "id"),
+        "transactions_inputs": deduplicated(convert.convert_inputs(tables["transactions_inputs"])),
+        "transactions_outputs": deduplicated(convert.convert_outputs(tables["transactions_outputs"])),
         "addresses_transactions": convert.convert_address_map(tables["tx_id_address_mapping"]),
     }
     return _union([_key_counts(name, df, list(TARGET[name].key)) for name, df in targets.items()])
@@ -433,7 +438,7 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
         named = df.select(row_key.alias("_row"), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
         kcols = [f"_k{i}" for i in range(len(keys))]
         nonnull = named.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols]))
-        dup_keys = nonnull.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*kcols)
+        dup_keys = nonnull.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*kcols).checkpoint()
         dup = nonnull.join(dup_keys, kcols, "left_semi")
         return finding(dup, table, F.col("_row"), column, "duplicate_key")
 

@@ -97,8 +97,8 @@ def upsert_addresses_known(spark: SparkSession, labels: DataFrame, location: str
 
 
 def _median_id(df: DataFrame) -> int:
-    """Approximate median legacy id: splits a table into two batches of similar size."""
-    return int(df.select(F.percentile_approx("id", 0.5, 1000)).first()[0])
+    """Approximate median legacy id: splits a table into two batches of similar size (0 for an empty table)."""
+    return int(df.select(F.percentile_approx("id", 0.5, 1000)).first()[0] or 0)
 
 
 # --------------------------------------------------------------------------

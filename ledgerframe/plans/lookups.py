@@ -3,9 +3,8 @@
 Key-set parameters are given either as a Python list of texts or as a DataFrame
 with one text column; hex parameters are decoded under the same strict rule as
 the data (so case and surrounding white space do not matter).  Lookups are
-semi-joins: a key set with a known, bounded size is broadcast; a DataFrame of
-unknown size is left to the planner, whose runtime statistics pick a broadcast
-or a shuffle join and split skewed partitions.
+semi-joins against the keys as given: Spark's statistics pick a broadcast or a
+shuffle join, and as neither side is aggregated first, it can split a hot key.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import epoch_millis, hex_to_binary, strip_prefix
-from ledgerframe.operators.reshape import BROADCAST_ROW_LIMIT
 from ledgerframe.plans import migrate
 from ledgerframe.plans.export import LegacyExport
 from ledgerframe.sources import tables as store
@@ -23,17 +21,11 @@ from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, TARGET
 
 
 def key_set(spark: SparkSession, keys, decode_hex: bool) -> DataFrame:
-    """One-column DataFrame ``_k`` of distinct parameter keys (decoded when hex)."""
-    if isinstance(keys, DataFrame):
-        df = keys.select(F.col(keys.columns[0]).alias("_k"))
-        bounded = False
-    else:
-        df = spark.createDataFrame([(k,) for k in keys], "_k string")
-        bounded = len(keys) <= BROADCAST_ROW_LIMIT
+    """One-column DataFrame ``_k`` of the parameter keys (decoded when hex), nulls left out; keys may repeat."""
+    df = keys.select(F.col(keys.columns[0]).alias("_k")) if isinstance(keys, DataFrame) else spark.createDataFrame([(k,) for k in keys], "_k string")
     if decode_hex:
         df = df.select(hex_to_binary("_k", "lookup parameter").alias("_k"))
-    df = df.where(F.col("_k").isNotNull()).distinct()
-    return F.broadcast(df) if bounded else df
+    return df.where(F.col("_k").isNotNull())
 
 
 def semi_join(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -230,3 +222,9 @@ def write_clustered_address_map_job(spark: SparkSession, legacy_dir: str) -> Dat
 def subnetworks_by_text(subnetworks: DataFrame, texts: DataFrame) -> DataFrame:
     """Dictionary rows (id, subnetwork_id) of the given exact subnetwork texts."""
     return semi_join(subnetworks, "subnetwork_id", texts)
+
+
+def subnetworks_by_text_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
+    """Dictionary rows of every subnetwork text that legacy transactions use."""
+    transactions = LegacyExport(spark, legacy_dir).transactions
+    return subnetworks_by_text(migrate.build_subnetworks(transactions), key_set(spark, transactions.select("subnetwork_id"), decode_hex=False))

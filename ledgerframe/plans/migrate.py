@@ -89,20 +89,18 @@ def build_acceptances(transactions: DataFrame, check_keys: bool = True) -> DataF
 def migrate_transactions(
     transactions: DataFrame,
     subnetworks: DataFrame | None = None,
-    subnetwork_rows: int | None = None,
     check_keys: bool = True,
 ) -> DataFrame:
     """Compact transactions with the subnetwork text replaced by its dictionary id."""
     if subnetworks is None:
         subnetworks = build_subnetworks(transactions).checkpoint()
-        subnetwork_rows = subnetworks.count()
     df = convert_transactions(transactions)
     df = df.withColumn(
         "subnetwork_id",
         F.when(F.col("subnetwork_id").isNull(), F.raise_error(F.lit("transactions.subnetwork_id: null value")).cast("string"))
         .otherwise(F.col("subnetwork_id")),
     )
-    out = dictionary_encode(df, subnetworks, "subnetwork_id", "id", "subnetwork_id", subnetwork_rows)
+    out = dictionary_encode(df, subnetworks, "subnetwork_id", "id", "subnetwork_id")
     if check_keys:
         require_primary_key(out, ["transaction_id"], "transactions")
     return out
@@ -149,9 +147,8 @@ def _target_frames(spark: SparkSession, legacy: dict[str, DataFrame]) -> dict[st
     tx = legacy["transactions"]
 
     def transactions(staged: dict) -> DataFrame:
-        sub_path, sub_rows = staged["subnetworks"]
-        subnetworks = spark.read.schema(TARGET["subnetworks"].schema).parquet(sub_path)
-        return migrate_transactions(tx, subnetworks, sub_rows, check_keys=False)
+        subnetworks = spark.read.schema(TARGET["subnetworks"].schema).parquet(staged["subnetworks"][0])
+        return migrate_transactions(tx, subnetworks, check_keys=False)
 
     return {
         "chain_blocks": lambda s: empty_table(spark, "chain_blocks"),
@@ -309,7 +306,6 @@ def split_transactions(spark: SparkSession, legacy_dir: str, location: str) -> D
         "transactions": lambda s: migrate_transactions(
             tx,
             spark.read.schema(TARGET["subnetworks"].schema).parquet(s["subnetworks"][0]),
-            s["subnetworks"][1],
             check_keys=False,
         ),
     }

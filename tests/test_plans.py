@@ -19,8 +19,9 @@ def test_conversions_need_no_python_and_no_shuffle(spark, sf001):
 
 def test_dictionary_join_is_broadcast(spark, sf001):
     x = LegacyExport(spark, sf001)
-    p = plan(migrate.migrate_transactions(x.transactions, check_keys=False))
-    assert "BroadcastHashJoin" in p
+    df = migrate.migrate_transactions(x.transactions, check_keys=False)
+    df.collect()  # the join is chosen once the dictionary's size is known
+    assert "BroadcastHashJoin" in plan(df)
 
 
 def test_inputs_dedup_is_one_shuffle(spark, sf001):

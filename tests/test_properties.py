@@ -125,11 +125,10 @@ def test_holding_time_quantiles_within_rank_tolerance(spark, sf001):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1e-9
 
 
-def test_distributed_numbering_matches_ordered_window(spark, monkeypatch):
+def test_distributed_numbering_matches_ordered_window(spark):
     from ledgerframe.operators import reshape
 
     values = spark.range(5000).select(F.sha2(F.col("id").cast("string"), 256).alias("v")).repartition(7)
-    monkeypatch.setattr(reshape, "SINGLE_TASK_NUMBERING_LIMIT", 100)
     got = reshape.assign_surrogate_ids(values, "v", "id").collect()
     expected = sorted(r.v for r in values.collect())
     assert sorted((r.id, r.v) for r in got) == list(enumerate(expected, start=1))
