@@ -182,17 +182,12 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
     by_part = ahead.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("tail", "ahead"))).alias("ahead"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ahead, known = {}, None
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 rows = []
-                some = batch.slice(first, 1000)
-                parts, maps = some["part"].to_pylist(), some["ahead"]
-                for k, (doc_id, full, tail, full_before, rank, ids) in enumerate(zip(*(some[c].to_pylist() for c in ("doc_id", "full", "tail", "full_before", "tail_rank", "ids")), strict=True)):
-                    if parts[k] != known:
-                        known, ahead = parts[k], dict(maps[k].as_py())
-                    found = [(capacity, ahead[0] + full_before + i, 0) for i in range(full)]
-                    found += plan.pieces(tail, ahead[tail] + rank) if tail else []
+                for doc_id, full, tail, whole, rank, ids in zip(*(c.to_pylist() for c in batch.slice(first, 1000).columns), strict=True):
+                    found = [(capacity, whole + i, 0) for i in range(full)]
+                    found += plan.pieces(tail, rank) if tail else []
                     start = 0
                     for length, sequence, slot in found:
                         piece = ids[start * width : (start + length) * width]
@@ -203,7 +198,10 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int = 0, capacity:
 
     content = "ids_crc32" if digests else "ids"
     schema = f"doc_id long, start long, length long, doc_tokens long, sequence_id long, slot long, {content} {'long' if digests else 'binary'}"
-    placed = encoded.join(by_part, "part").mapInArrow(place, schema)
+    ranked = encoded.join(by_part, "part").select(
+        "doc_id", "full", "tail", (F.col("full_before") + F.col("ahead")[F.lit(0).cast("long")]).alias("whole"), (F.col("tail_rank") + F.col("ahead")[F.col("tail")]).alias("rank"), "ids"
+    )
+    placed = ranked.mapInArrow(place, schema)
     # a sequence holds at most `capacity` pieces
     before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     return placed.select("doc_id", "start", "length", content, "doc_tokens", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
