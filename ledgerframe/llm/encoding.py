@@ -11,11 +11,15 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 
 #: Chunks that each of the two cache generations holds (about 60 MB).
 GENERATION = 300_000
+#: Characters of the texts that are encoded together.
+GROUP_CHARS = 30_000
 
 _BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 _LOOSE_SPACE = re.compile(r" (?:\s|$)")
@@ -39,51 +43,83 @@ class TextEncoder:
         self.end = np.array([end_id], f"<u{self.width}").tobytes()
         self.kind = _kind(json.loads(definition))
         self.lead = " " if self.kind == "spaced words" else ""
+        self.border = _border_ids(json.loads(definition), self.kind)
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text and tell their ids apart by the mark that each word's first or last id bears."""
+        if not words:
+            return []
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        at = np.flatnonzero(self.border[ids])
+        if len(at) != len(words):  # a word that the tokenizer splits, or does not know
+            return self._direct([self.lead + x for x in words])
+        cuts = [*(at * self.width).tolist(), len(ids) * self.width] if self.lead else [0, *((at + 1) * self.width).tolist()]
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in pairwise(cuts)]
+
     def _learn(self, chunks: set[str]) -> None:
-        """Encode chunks; a word and the marks behind it are encoded apart, as words repeat more than their marks."""
+        """Add chunks to the cache; a word and the marks behind it are encoded apart, as words repeat more than their marks."""
+        if len(self.newer) > GENERATION:
+            self.older, self.newer = self.newer, {}
+        self.newer.update((c, self.older[c]) for c in chunks if c in self.older)
         cut = {}
-        for chunk in chunks:
+        for chunk in chunks.difference(self.newer):
             stem = chunk.rstrip(_TRAILING_MARKS)
-            if stem != chunk and stem and stem[-1].isalpha():
-                cut[chunk] = (stem, chunk[len(stem) :])
-        stems = list({cut[c][0] if c in cut else c for c in chunks}.difference(self.newer))
-        self.newer.update(zip(stems, self._direct([self.lead + x for x in stems]), strict=True))
-        marks = list({m for _, m in cut.values()})
+            marked = stem != chunk and stem and stem[-1].isalpha()
+            cut[chunk] = (stem, chunk[len(stem) :]) if marked else (chunk, "")
+        stems = {stem for stem, _ in cut.values()}.difference(self.newer)
+        words = [x for x in stems if x.isalpha()]
+        others = [x for x in stems if not x.isalpha()]
+        self.newer.update(zip(words, self._words(words), strict=True))
+        self.newer.update(zip(others, self._direct([self.lead + x for x in others]), strict=True))
+        marks = list({m for _, m in cut.values() if m})
         ids = dict(zip(marks, self._direct(marks), strict=True))
-        self.newer.update((chunk, self.newer[stem] + ids[end]) for chunk, (stem, end) in cut.items())
-
-    def _joined(self, chunks: list[str]) -> bytes:
-        missing = set(chunks).difference(self.newer)
-        if missing:
-            if len(self.newer) > GENERATION:
-                self.older, self.newer = self.newer, {}
-                missing = set(chunks)
-            known = {c: self.older[c] for c in missing if c in self.older}
-            self.newer.update(known)
-            if len(known) < len(missing):
-                self._learn(missing.difference(known))
-        return b"".join(map(self.newer.__getitem__, chunks))
+        self.newer.update((chunk, self.newer[stem] + ids[end]) for chunk, (stem, end) in cut.items() if end)
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` (null counts as empty) and the end id."""
-        if not text:
-            return self.end
+    def _cut(self, text: str) -> tuple[str, list[str]]:
+        """What to encode as it is, and the chunks that follow."""
         if self.kind == "words":
-            return self._joined(text.replace("\n", " ").split(" ")) + self.end
+            return "", text.replace("\n", " ").split(" ")
         if self.kind == "spaced words":
             if _LOOSE_SPACE.search(text):
                 first, *rest = _BEFORE_SPACED_WORD.split(text)
-                rest = [x[1:] for x in rest]
-            else:
-                first, *rest = text.split(" ")
-            return self._direct([first])[0] + self._joined(rest) + self.end
-        return self._direct([text])[0] + self.end
+                return first, [x[1:] for x in rest]
+            first, *rest = text.split(" ")
+            return first, rest
+        return text, []
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        cut = [self._cut(text) for text in texts]
+        found = [list(map(self.newer.get, chunks)) for _, chunks in cut]
+        missing = {c for (_, chunks), ids in zip(cut, found, strict=True) if None in ids for c, x in zip(chunks, ids, strict=True) if x is None}
+        if missing:
+            self._learn(missing)
+        firsts = list({first for first, _ in cut})
+        start = dict(zip(firsts, self._direct(firsts), strict=True))
+        for (first, chunks), ids in zip(cut, found, strict=True):
+            if None in ids:
+                ids = [self.newer[c] if x is None else x for c, x in zip(chunks, ids, strict=True)]
+            yield b"".join([start[first], *ids, self.end])
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text (null counts as empty) and the end id; unseen words of several texts are encoded together."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of one text and the end id."""
+        return next(self.encode_all([text]))
 
 
 def tokenizer_definition(name: str) -> str:
@@ -99,6 +135,16 @@ def id_width(definition: str) -> int:
     return 2 if top < 65_536 else 4
 
 
+def _border_ids(made: dict, kind: str) -> np.ndarray:
+    """Which ids begin a spaced word, or end a word, by the mark in their token."""
+    vocabulary = made["model"]["vocab"]
+    border = np.zeros(max([*vocabulary.values(), *[t["id"] for t in made["added_tokens"]]]) + 1, bool)
+    if kind:
+        suffix = made["model"].get("end_of_word_suffix")
+        border[[n for x, n in vocabulary.items() if (x.startswith("\u0120") if kind == "spaced words" else x.endswith(suffix))]] = True
+    return border
+
+
 def _kind(made: dict) -> str:
     """Where texts may be cut: at any space, before the space of a spaced word, or nowhere ("")."""
     splitter = made.get("pre_tokenizer") or {}

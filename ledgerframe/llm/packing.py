@@ -144,7 +144,7 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int, capacity: in
         for batch in batches:
             for first in range(0, len(batch), 1000):
                 some = batch.slice(first, 1000)
-                ids = [encoder.encode(x.as_py()) for x in some["text"]]
+                ids = list(encoder.encode_all(x.as_py() for x in some["text"]))
                 place = []
                 for x in ids:
                     full, tail = divmod(len(x) // width, capacity)

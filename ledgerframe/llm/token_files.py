@@ -86,8 +86,8 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
             return pa.RecordBatch.from_pylist([row], index_schema)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encoder.encode(text.as_py())
+            encoded = encoder.encode_all(x.as_py() for x in batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                 names.append(doc_id)
                 made.append(ids)
                 size += len(ids) // width
