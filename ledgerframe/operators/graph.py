@@ -9,8 +9,8 @@
 * ``breadth_first`` -- least hop count from a seed set over directed edges, one
   join per hop, stopping when the frontier is empty.
 
-Every round's result is checkpointed (reliable checkpoint in the folder named by
-``spark.checkpoint.dir``) so lineage stays short and a lost executor only
+Every round's result is checkpointed or written to the folder named by
+``spark.checkpoint.dir``, so lineage stays short and a lost executor only
 recomputes the current round.
 """
 
@@ -18,6 +18,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerframe.sources.tables import fresh_location
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -104,22 +107,26 @@ def breadth_first(edges: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``edges``: ``src, dst`` (directed); ``seeds``: column ``node``.  Seeds are
     excluded from the result.  Returns ``node, hops``.
+
+    Each hop writes only the vertices it reached first, to its own folder; all
+    folders together are the visited set.
     """
+    spark = edges.sparkSession
     links = _cut(edges.select("src", "dst").distinct())
-    visited = _cut(seeds.select("node").distinct().withColumn("hops", F.lit(0)))
-    frontier = visited.select("node")
+    folder = fresh_location(spark, "breadth-first")
+    reached = seeds.select("node").distinct()
+    schema = T.StructType([T.StructField("node", reached.schema["node"].dataType), T.StructField("hops", T.IntegerType())])
     hops = 0
     while True:
+        reached.write.parquet(f"{folder}/hops={hops}")
+        visited = spark.read.schema(schema).parquet(folder)
+        frontier = visited.where(F.col("hops") == hops).select("node")
+        if frontier.isEmpty():
+            return visited.where(F.col("hops") > 0)
         hops += 1
         reached = (
             links.join(frontier, links["src"] == frontier["node"], "left_semi")
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(visited, "node", "left_anti")
+            .join(visited.select("node"), "node", "left_anti")
         )
-        reached = _cut(reached)
-        if reached.isEmpty():
-            break
-        visited = _cut(visited.unionByName(reached.withColumn("hops", F.lit(hops))))
-        frontier = reached
-    return visited.where(F.col("hops") > 0)

@@ -127,21 +127,28 @@ def load_addresses_known_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
 
 
 def publish_staged_table_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
-    """Publish migrated blocks, then replace them by a copy re-sorted by blue score.
+    """Publish four migrated tables, then replace each by a copy sorted for reads.
 
-    Shows the stage / validate / swap cycle on a real table: the second version
-    is validated on its key before the swap, and the first stays on disk.
-    Returns the publication log of the location (two blocks versions).
+    The sorted version is validated on its key before the swap, and the first
+    one stays on disk.  Returns the publication log of the location (two
+    versions of each table).
     """
     x = LegacyExport(spark, legacy_dir)
     location = store.fresh_location(spark, "publish-staged")
-    migrate.publish_one(spark, location, "blocks", migrate.migrate_blocks(x.blocks, check_keys=False))
-    spec = TARGET["blocks"]
-    store.publish_staged_table(
-        spark,
-        location,
-        spec,
-        lambda df: df.repartitionByRange("blue_score", "hash").sortWithinPartitions("blue_score", "hash"),
-        lambda df: check_primary_key(df.select("hash"), ["hash"]),
-    )
+    tables = {
+        "blocks": (migrate.migrate_blocks(x.blocks, check_keys=False), ["blue_score", "hash"]),
+        "transactions": (migrate.migrate_transactions(x.transactions, check_keys=False), ["block_time", "transaction_id"]),
+        "transactions_inputs": (migrate.migrate_inputs(x.inputs), ["transaction_id", "index"]),
+        "transactions_outputs": (migrate.migrate_outputs(x.outputs), ["transaction_id", "index"]),
+    }
+    for table, (rows, order) in tables.items():
+        keys = list(TARGET[table].key)
+        migrate.publish_one(spark, location, table, rows)
+        store.publish_staged_table(
+            spark,
+            location,
+            TARGET[table],
+            lambda df, order=order: df.repartitionByRange(*order).sortWithinPartitions(*order),
+            lambda df, keys=keys: check_primary_key(df.select(*keys), keys),
+        )
     return spark.read.json(f"{location}/{store.PUBLISH_LOG}").select("table_name", "row_count", "run_id", "path")

@@ -129,10 +129,11 @@ def write_clustered_address_map(spark: SparkSession, mapping: DataFrame, locatio
     Reads by address and time range then touch few files and row groups; the
     hot address is spread over several files by its block_time.
     """
-    df = migrate.migrate_address_map(mapping)
+    df = migrate.migrate_address_map(mapping, check_keys=False)  # the written copy is checked before it is published
     run_id = store.new_run_id()
     path = store.staged_path(location, "addresses_transactions", run_id)
-    store.write_clustered(df, path, ["address", "block_time", "transaction_id"], bloom_columns=["address", "transaction_id"])
+    ranges = store.spreading_ranges(df, "address")
+    store.write_clustered(df, path, ["address", "block_time", "transaction_id"], ["address", "transaction_id"], ranges)
     rows = migrate.validate_staged(spark, "addresses_transactions", path)
     store.publish(spark, location, [("addresses_transactions", path, rows)], run_id)
     return spark.read.schema(TARGET["addresses_transactions"].schema).parquet(path)

@@ -112,6 +112,20 @@ def create_empty_table(spark: SparkSession, spec: TableSpec, path: str, if_not_e
     return spark.read.schema(spec.schema).parquet(path)
 
 
+#: Ranges that the most frequent value of a column is spread over, if it has over a hundredth of the rows.
+HOT_VALUE_RANGES = 4
+
+
+def spreading_ranges(df: DataFrame, column: str) -> int:
+    """How many ranges spread the most frequent value of ``column`` over several files.
+
+    At least the session's shuffle partitions.  Rarer values fit into one file.
+    """
+    found = df.groupBy(column).count().agg(F.max("count").alias("top"), F.sum("count").alias("rows")).first()
+    wanted = -(-HOT_VALUE_RANGES * found["rows"] // found["top"]) if found["top"] else 1
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(wanted, 100 * HOT_VALUE_RANGES))
+
+
 def write_clustered(
     df: DataFrame,
     path: str,

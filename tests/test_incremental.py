@@ -74,3 +74,12 @@ def test_label_upsert_newest_wins_and_is_idempotent(spark, tmp_path):
     third = sorted(tuple(r) for r in incremental.upsert_addresses_known(spark, retract, location).collect())
     assert third == [("cc", ""), ("dd", "Tie high")]
     assert len(store.published(spark, location)) == 1
+
+
+def test_four_tables_are_replaced_by_sorted_copies(spark, sf0001):
+    log = incremental.publish_staged_table_job(spark, sf0001).collect()
+    counts = {}
+    for r in log:
+        counts.setdefault(r["table_name"], []).append(r["row_count"])
+    assert set(counts) == {"blocks", "transactions", "transactions_inputs", "transactions_outputs"}
+    assert all(len(n) == 2 and n[0] == n[1] > 0 for n in counts.values())

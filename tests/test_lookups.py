@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerframe.plans import lookups
+from pyspark.sql import functions as F
+
+from ledgerframe.plans import lookups, migrate
 from ledgerframe.plans.export import LegacyExport
 from tests.helpers import duckdb_with_views, norm_rows
 
@@ -58,3 +60,11 @@ def test_key_list_lookups(spark, sf001):
     expected_ids = {bytes.fromhex(i) for i in ids}
     all_rows = [r for r in x.migrated_inputs.collect() if bytes(r.transaction_id) in expected_ids]
     assert got == norm_rows(all_rows)
+
+
+def test_clustered_address_map_spreads_the_hot_address(spark, sf001, tmp_path):
+    x = LegacyExport(spark, sf001)
+    got = lookups.write_clustered_address_map(spark, x.mapping, str(tmp_path / "clustered"))
+    assert norm_rows(got.collect()) == norm_rows(migrate.migrate_address_map(x.mapping).collect())
+    hot = got.groupBy("address").count().orderBy(F.desc("count")).first()["address"]
+    assert got.where(F.col("address") == hot).select("_metadata.file_path").distinct().count() >= 2
