@@ -425,7 +425,7 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
         "transactions_inputs": ("id", hex_checks("transactions_inputs") + overflow_checks("transactions_inputs") + null_checks(["transaction_id", "index"])),
         "transactions_outputs": ("id", hex_checks("transactions_outputs") + overflow_checks("transactions_outputs") + null_checks(["transaction_id", "index"])),
         "tx_id_address_mapping": ("id", hex_checks("tx_id_address_mapping") + null_checks(["transaction_id", "address"])),
-        "vars": ("key", null_checks(["key"]) + [("key", "stamped", F.col("key") == SCHEMA_VERSION_KEY, F.lit(None))]),
+        "vars": ("key", null_checks(["key"]) + [("key", "stamped", F.col("key") == SCHEMA_VERSION_KEY, F.lit(None)), ("value", "null_value", F.col("value").isNull(), F.lit(None))]),
     }
     out = [
         row_findings(tables[t], t, key, checks).select("table_name", "row_key", "column_name", "reason")

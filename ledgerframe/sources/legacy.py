@@ -8,6 +8,9 @@ inferred.  Only the Parquet footers are inspected for that check.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +28,32 @@ def _spec(table: str) -> TableSpec:
     return LEGACY[table]
 
 
+def files_without_columns(spark: SparkSession, files: list[str], columns: list[str]) -> DataFrame:
+    """``path, missing`` for each Parquet file that lacks some of ``columns``; tasks read one footer a file."""
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                store, where = fs.FileSystem.from_uri(path)
+                with store.open_input_file(where) as source:
+                    held = set(pq.read_schema(source).names)
+                if missing := [c for c in columns if c not in held]:
+                    yield pa.record_batch([pa.array([path]), pa.array([missing])], names=["path", "missing"])
+
+    paths = spark.createDataFrame([(f,) for f in files], "path string")
+    return paths.mapInArrow(inspect, "path string, missing array<string>")
+
+
 def check_file_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
     """Fail when a declared column is missing or stored with another type.
 
     The footers of all part files are merged (a distributed footer read, no
     data), so one file holding a column with a different type fails here
-    instead of being widened or misread later.
+    instead of being widened or misread later.  A merged schema hides a column
+    that only some files lack, so several files are also looked at one by one.
     """
     try:
         merged = spark.read.option("mergeSchema", "true").parquet(path).schema
@@ -45,6 +68,11 @@ def check_file_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
                 f"{spec.name}.{field.name}: declared {field.dataType.simpleString()}, "
                 f"file holds {found[field.name].simpleString()}"
             )
+    files = spark.read.schema(spec.schema).parquet(path).inputFiles()
+    if len(files) > 1:
+        lacking = files_without_columns(spark, files, spec.columns).first()
+        if lacking:
+            raise MigrationError(f"{spec.name}: {', '.join(lacking['missing'])} missing in {lacking['path']}")
 
 
 def read_legacy_table(spark: SparkSession, legacy_dir: str, table: str, check_types: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.test_migrate import block_row, inputs_row, legacy, tx_row
 
 def dirty_tables(spark):
     return {
-        "vars": legacy(spark, "vars", [("checkpoint", "0"), ("schema_version", "1")]),
+        "vars": legacy(spark, "vars", [("checkpoint", "0"), ("schema_version", "1"), ("network", None)]),
         "blocks": legacy(
             spark,
             "blocks",
@@ -50,6 +50,7 @@ def test_preflight_lists_each_problem(spark):
     got = {tuple(r) for r in audits.preflight_migration_check(dirty_tables(spark)).collect()}
     expected = {
         ("vars", "schema_version", "key", "stamped"),
+        ("vars", "network", "value", "null_value"),
         ("blocks", "aa", "hash", "duplicate_key"),
         ("blocks", "AA", "hash", "duplicate_key"),
         ("blocks", "bb", "parents", "bad_hex"),

@@ -268,3 +268,13 @@ def test_read_legacy_rejects_one_deviant_part_file(spark, tmp_path):
     spark.createDataFrame([(1, "v")], "key int, value string").write.mode("append").parquet(f"{folder}/vars.parquet")
     with pytest.raises(MigrationError):
         read_legacy_table(spark, folder, "vars")
+
+
+def test_read_legacy_rejects_a_part_file_without_a_column(spark, tmp_path):
+    from ledgerframe.sources.legacy import read_legacy_table
+
+    folder = str(tmp_path / "legacy")
+    spark.createDataFrame([("k", "v")], "key string, value string").write.parquet(f"{folder}/vars.parquet")
+    spark.createDataFrame([("l",)], "key string").write.mode("append").parquet(f"{folder}/vars.parquet")
+    with pytest.raises(MigrationError, match="value missing"):
+        read_legacy_table(spark, folder, "vars")
