@@ -24,10 +24,21 @@ ROUNDS = 8
 MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 SECRET = r"""(?=[0-9a-fA-F]{32})(?<=[=:] {0,2}["'])[0-9a-fA-F]{32,64}(?=["'])"""
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4})(?!\d)"
+TEN_DIGITS = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{6}-\d{4,5}|\d{4} \d{6} \d{4,5})(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
+#: Country codes; none is the start of another.
+COUNTRY = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-689]\d\d)"
+GAP = r"[ \u00a0\u202f./()\u2010-\u2013-]"
+#: A zero in brackets is dialled only within the country and is no part of the number.
+TRUNK = r"\(0\)"
+#: Seven to 14 digits in any grouping; after seven, a number of another kind is not taken for a further group.
+INTERNATIONAL = (
+    rf"(?<![\w+])\+{COUNTRY}(?:{GAP}{{0,4}}{TRUNK})?(?:{GAP}{{0,4}}\d){{7}}"
+    rf"(?:\d|{GAP}{{1,4}}(?!{'|'.join((ADDRESS, TEN_DIGITS, CARD, SOCIAL, DATE))})\d){{0,7}}(?!\d)"
+)
+PHONE = f"{TEN_DIGITS}|{INTERNATIONAL}"
 FOUND = f"{MAIL}|{SECRET}|(?=[\\d(+])(?:{'|'.join((ADDRESS, PHONE, CARD, SOCIAL, DATE))})"
 #: Texts without these hold nothing to find and are not searched further.
 HINT = "[0-9@]"
@@ -103,10 +114,12 @@ def _card(value: Column, key: str) -> Column:
 
 def _phone(value: Column, key: str) -> Column:
     def make(digits: Column) -> Column:
-        country = F.length(digits) - 10
-        return F.concat(F.substring(digits, F.lit(1), country), _permuted_digits(F.substring(digits, country + 1, F.lit(10)), key, "phone"))
+        size = F.length(digits)
+        country = F.when(value.rlike(f"^(?:{TEN_DIGITS})$"), size - 10).otherwise(F.length(F.regexp_extract(digits, f"^{COUNTRY}", 0)))
+        return F.concat(F.substring(digits, F.lit(1), country), _permuted_digits(F.substring(digits, country + 1, size - country), key, "phone"))
 
-    return _using(_using(_digits(value), make), lambda d: _refilled(value, d))
+    bare = F.regexp_replace(value, TRUNK, "(_)")
+    return F.replace(_using(_using(_digits(bare), make), lambda d: _refilled(bare, d)), F.lit("(_)"), F.lit("(0)"))
 
 
 def _address(value: Column, key: str) -> Column:
