@@ -5,6 +5,7 @@ Runs of ``SEED_WORDS`` words that occur in both select the items to compare.
 Then the longest run of words that both share is marked in both, and again the
 longest among what is unmarked, down to the seed length.  Running Karp-Rabin
 hashes find the runs.  The share of the item's words that end up marked decides.
+Items shorter than a seed leak if the document holds all their words in a row.
 
 Benchmarks are small beside a corpus.  They are sent to the executors in blocks
 of ``BLOCK_CHARS`` characters, and every document meets every block.
@@ -25,12 +26,17 @@ from ledgerframe.llm.workspace import free_name, table, with_computed
 SEED_WORDS = 5
 COVERAGE = 0.8
 BLOCK_CHARS = 32_000_000
-_WORD = re.compile(r"[^\W_]+")
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?![\W_])[{_UNSPACED}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def split_words(text: str | None) -> list[str]:
-    """Lower-cased runs of letters and digits; marks and white space do not count."""
+    """Lower-cased runs of letters and digits; marks and white space do not count.
+
+    In scripts written without spaces each character is a word.
+    """
     return _WORD.findall((text or "").lower())
 
 
@@ -70,23 +76,39 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.numbers: dict[str, int] = {}
         self.items = []
+        self.short: dict[int, list[tuple[int, np.ndarray]]] = defaultdict(list)
         seeds = []
         for item_id, text in items:
             words = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in split_words(text)], np.uint64)
             if len(words) >= SEED_WORDS:
                 seeds.append(run_hashes(words, SEED_WORDS))
                 self.items.append((item_id, words))
+            elif len(words):
+                self.short[len(words)].append((item_id, words))
+        self.short_hashes = {n: np.concatenate([run_hashes(words, n) for _, words in some]) for n, some in self.short.items()}
         owners = np.repeat(np.arange(len(seeds)), [len(x) for x in seeds])
         found = np.concatenate(seeds) if seeds else np.zeros(0, np.uint64)
         order = np.argsort(found, kind="stable")
         self.seeds, self.owners = found[order], owners[order]
 
+    def short_leaks(self, words: np.ndarray) -> list[dict]:
+        """Items shorter than a seed that ``words`` hold as a whole."""
+        found = []
+        for n, hashes in self.short_hashes.items():
+            runs = run_hashes(words, n)
+            for k in np.flatnonzero(np.isin(hashes, runs)).tolist():
+                item_id, item = self.short[n][k]
+                if any((words[j : j + n] == item).all() for j in np.flatnonzero(runs == hashes[k]).tolist()):
+                    found.append({"item_id": item_id, "coverage": 1.0})
+        return found
+
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """Items of which the text covers at least the share ``coverage``."""
         known = self.numbers.get
         words = np.array([known(w, 0) for w in split_words(text)], np.uint64)
+        found = self.short_leaks(words)
         if len(words) < SEED_WORDS or not len(self.seeds):
-            return []
+            return found
         hashes = run_hashes(words, SEED_WORDS)
         first = np.searchsorted(self.seeds, hashes)
         at = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == hashes)
@@ -96,7 +118,6 @@ class BenchmarkIndex:
             while k < len(self.seeds) and self.seeds[k] == hashes[j]:
                 places[int(self.owners[k])].append(j)
                 k += 1
-        found = []
         for owner, seeds in sorted(places.items()):
             item_id, item = self.items[owner]
             starts = np.unique(seeds)
@@ -115,9 +136,9 @@ class BenchmarkIndex:
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", coverage: float = COVERAGE) -> DataFrame:
     """``docs`` with an array column ``name`` of the benchmark items that each text covers.
 
-    ``benchmark`` has ``item_id, text``.  Null and empty texts leak nothing, and
-    items of fewer than ``SEED_WORDS`` words are too common to count.  An empty
-    benchmark leaves every array empty.
+    ``benchmark`` has ``item_id, text``.  Null and empty texts leak nothing.
+    Items of fewer than ``SEED_WORDS`` words count if a text holds them whole.  An
+    empty benchmark leaves every array empty.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)

@@ -78,6 +78,14 @@ def test_leaks_in_any_order_are_found(spark, documents):
     texts = [_words(rng, 50) + " " + item[0].upper() + "! " + item[1], item[1] + " and " + item[0], item[0], _words(rng, 500), None, "", "too short"]
     docs = documents([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, leaks_0 string")
     found = mark_leaks(docs, benchmark).orderBy("doc_id").collect()
-    assert [[x["item_id"] for x in r["leaks"]] for r in found] == [[1], [1], [], [], [], [], []]
+    assert [[x["item_id"] for x in r["leaks"]] for r in found] == [[1], [1], [], [], [], [], [2]]
     assert all(r["leaks_0"] == "x" for r in found)
     assert all(not r["leaks"] for r in mark_leaks(docs, benchmark.where("false")).collect())
+
+
+def test_leaks_of_short_items_and_scripts_without_spaces(spark, documents):
+    items = ["Zebra Quartz", "水は何度で沸騰しますか。", "光合作用在哪里进行？", "?!"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["a zebra, quartz!", "quartz zebra", "昨日の問題は「水は何度で沸騰しますか」でした。", "请问光合作用在哪里进行呢", "水は冷たい。光合作用", "zebra", None]
+    found = mark_leaks(documents(list(enumerate(texts))), benchmark).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r["leaks"]] for r in found] == [[0], [], [1], [2], [], [], []]
