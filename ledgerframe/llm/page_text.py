@@ -30,7 +30,8 @@ SAMPLE_PAGES = 300
 COMPOSED_PAGES = 900
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^\"'>])*/>"
+    r"|<(script|style|noscript|template|title|textarea|svg|iframe|object)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

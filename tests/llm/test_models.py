@@ -73,3 +73,8 @@ def test_main_text_of_unseen_layouts(spark):
 def test_blocks_and_white_space():
     page = Page("<p>a&nbsp;&lt;b&gt;  <b>c</b>d\n e<br>f</p>g<ul><li>h<li>i</ul>")
     assert list(page.texts.values()) == ["a <b> cd e f", "g", "h", "i"]
+
+
+def test_text_after_an_empty_drawing_stays():
+    page = Page('<p>a <svg class="i" href="/x>y"/>b</p><svg/><p>c<svg><path d="M0"/><text>no</text></svg></p><svg-icon name="x"></svg-icon><p>d</p>')
+    assert list(page.texts.values()) == ["a b", "c", "d"]
