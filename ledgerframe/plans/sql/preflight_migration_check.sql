@@ -41,6 +41,7 @@ other AS (
   UNION ALL SELECT 'tx_id_address_mapping', CAST(id AS VARCHAR), 'address', 'null_key' FROM tx_id_address_mapping WHERE address IS NULL
   UNION ALL SELECT 'vars', key, 'key', 'null_key' FROM vars WHERE key IS NULL
   UNION ALL SELECT 'vars', key, 'key', 'stamped' FROM vars WHERE key = 'schema_version'
+  UNION ALL SELECT 'vars', key, 'value', 'null_value' FROM vars WHERE value IS NULL
 ),
 dec AS (
   SELECT 'blocks' AS table_name, hash AS row_key, 'hash' AS column_name,
