@@ -66,7 +66,7 @@ def test_shards_end_between_pieces(monkeypatch):
     pieces = []
     for shard in shards:
         words = [None, *shard["words"][0].as_py()]
-        codes = np.frombuffer(shard["codes"][0].as_py(), np.int32).tolist()
+        codes = phrases._unsqueezed(shard["codes"][0].as_py(), shard["size"][0].as_py()).tolist()
         assert codes[-1] == 0 and shard["counts"][0].as_py() == [codes.count(k) for k in range(1, len(words))]
         pieces += "\n".join(" ".join(words[c] for c in group) if code else "" for code, group in groupby(codes, bool)).split("\n")
     whole = re.split(r"[.,;:!?\n-\r]", re.sub("[A-Z]", lambda m: m[0].lower(), text)) + ["the end"]
