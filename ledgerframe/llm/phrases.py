@@ -240,9 +240,10 @@ def _asked(bits: int, prefix: int):
 def phrase_counts(shards: DataFrame, known: DataFrame, bits: int, least: int) -> DataFrame:
     """``lang, ids, f``: every phrase of two to five words with at least ``least`` occurrences."""
     sources = shards.count()
-    numbered = shards.select("shard", "lang", "size", "codes").join(known, "shard")
+    # each row of the right side serves one shard only, so no executor needs them all
+    numbered = shards.select("shard", "lang", "size", "codes").join(known.hint("merge"), "shard")
     pairs, merges = _merge_all(staged(numbered.mapInArrow(_filters(bits, range(2, 3)), FILTER), "phrase-filters"), sources, bits, least)
-    longer = numbered.join(_own_pairs(pairs, merges, bits), "shard").mapInArrow(_filters(bits, range(3, LONGEST + 1)), FILTER)
+    longer = numbered.join(_own_pairs(pairs, merges, bits).hint("merge"), "shard").mapInArrow(_filters(bits, range(3, LONGEST + 1)), FILTER)
     phrases, _ = _merge_all(longer, sources, bits, least)
     return pairs.unionByName(phrases).select("lang", "ids", "f")
 
@@ -261,15 +262,15 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     shards = staged(texts.mapInArrow(_sharded, SHARDS), "phrase-shards")
-    held = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "shard", "lang", (F.col("pos") + 1).alias("number"), "col.words", "col.counts"
-    )
-    total = staged(held.groupBy("lang", F.col("words").alias("word")).agg(F.sum("counts").alias("f")), "phrase-words")
-    sizes = total.groupBy("lang").agg(F.sum("f").alias("n"))
-    named = total.where(F.col("f") >= least).withColumn("key", F.concat_ws("\t", "lang", "word"))
+    sizes = staged(shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n")), "phrase-sizes")
+    held = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")))
+    held = held.select("shard", "lang", (F.col("pos") + 1).alias("number"), F.col("col.words").alias("word"), "col.counts")
+    held = held.withColumn("f", F.sum("counts").over(Window.partitionBy("lang", "word"))).where(F.col("f") >= least)
+    held = staged(held.drop("counts"), "phrase-frequent-words")
+    named = held.select("lang", "word", "f").distinct().withColumn("key", F.concat_ws("\t", "lang", "word"))
     words = staged(assign_surrogate_ids(named, "key").drop("key"), "phrase-ids")
     bits = max(LEAST_BITS, int(words.agg(F.max("id")).first()[0] or 1).bit_length())
-    mine = held.select("shard", "number", "lang", F.col("words").alias("word")).join(words, ["lang", "word"])
+    mine = held.select("shard", "number", "lang", "word").join(words, ["lang", "word"])
     known = staged(mine.groupBy("shard").agg(F.collect_list(F.struct("number", "id")).alias("known")), "phrase-known")
 
     found = phrase_counts(shards, known, bits, least).unionByName(words.select("lang", F.array("id").alias("ids"), "f"))
