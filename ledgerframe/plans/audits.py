@@ -27,7 +27,7 @@ from ledgerframe.operators.checks import check_max_length, check_not_null, check
 from ledgerframe.operators.reshape import dedupe_first
 from ledgerframe.plans import convert, migrate
 from ledgerframe.plans.export import LegacyExport
-from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, SCHEMA_VERSION, SCHEMA_VERSION_KEY, TARGET
+from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, LEGACY, LEGACY_TABLES, SCHEMA_VERSION, SCHEMA_VERSION_KEY, TARGET
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -384,6 +384,62 @@ def check_target_keys(spark: SparkSession, tables: dict[str, DataFrame]) -> Data
     return _union([_key_counts(name, df, list(TARGET[name].key)) for name, df in targets.items()])
 
 
+def value_checks(table: str) -> tuple[str, list[tuple[str, str, Column, Column]]]:
+    """Key column of a legacy table, and the checks of single rows that the migration makes (see ``row_findings``)."""
+    no_value = F.lit(None)
+    checks = []
+    if table in HEX_COLUMNS:
+        _, scalars, arrays = HEX_COLUMNS[table]
+        checks += [(c, "bad_hex", ~hex_is_valid(_checked_text(table, c)), no_value) for c in scalars]
+        checks += [(c, "bad_hex", F.exists(c, lambda x: ~hex_is_valid(x)), no_value) for c in arrays]
+    checks += [(c, "overflow", ~smallint_in_range(c), no_value) for c in SMALLINT_COLUMNS.get(table, (None, []))[1]]
+    checks += [(c, "null_key", F.col(c).isNull(), no_value) for c in NEVER_NULL[table]]
+    if table == "transactions":
+        checks += [
+            ("mass", "bad_mass", ~int_text_is_valid("mass"), no_value),
+            ("subnetwork_id", "null_subnetwork", F.col("subnetwork_id").isNull(), no_value),
+            ("block_hash", "null_key", F.exists("block_hash", lambda x: x.isNull()), no_value),
+        ]
+    if table == "vars":
+        checks.append(("value", "null_value", F.col("value").isNull(), no_value))
+    return LEGACY[table].key[0], checks
+
+
+# Legacy columns that become part of a target key.
+NEVER_NULL = {
+    "vars": ["key"],
+    "blocks": ["hash"],
+    "transactions": ["transaction_id"],
+    "transactions_inputs": ["transaction_id", "index"],
+    "transactions_outputs": ["transaction_id", "index"],
+    "tx_id_address_mapping": ["transaction_id", "address"],
+}
+
+
+def unique_keys(table: str) -> dict[str, list[Column]]:
+    """Target keys, as columns of the legacy table, whose values may not repeat; inputs and outputs may."""
+    transaction_id = try_hex_to_binary("transaction_id")
+    return {
+        "vars": {"key": [F.col("key")]},
+        "blocks": {"hash": [try_hex_to_binary("hash")]},
+        "transactions": {"transaction_id": [transaction_id]},
+        "tx_id_address_mapping": {"address,transaction_id": [strip_prefix("address", ADDRESS_PREFIX_LENGTH), transaction_id]},
+    }.get(table, {})
+
+
+def repeated_values(df: DataFrame, keys: list[Column]) -> DataFrame:
+    """Values of ``keys`` that several rows hold, as columns ``_k0``, ``_k1``...; null parts never repeat."""
+    names = [f"_k{i}" for i in range(len(keys))]
+    values = df.select(*[k.alias(n) for k, n in zip(keys, names, strict=True)]).dropna()
+    return values.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*names)
+
+
+def repeated_block_links(transactions: DataFrame) -> DataFrame:
+    """Decoded ids of transactions (``_k0``) that name a block twice, alone or together."""
+    links = transactions.select("transaction_id", F.explode("block_hash").alias("_e"))
+    return repeated_values(links, [try_hex_to_binary("transaction_id"), try_hex_to_binary("_e")]).select("_k0").distinct()
+
+
 def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
     """Every legacy row and reason that would make the full migration fail.
 
@@ -391,76 +447,26 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
     conversions, plus NULL and repeated target keys (input and output
     duplicates excepted, since their dedup is part of the migration).
     """
+    out = []
+    for table in LEGACY_TABLES:
+        key, checks = value_checks(table)
+        if table == "vars":
+            checks.append(("key", "stamped", F.col("key") == SCHEMA_VERSION_KEY, F.lit(None)))
+        out.append(row_findings(tables[table], table, key, checks).select("table_name", "row_key", "column_name", "reason"))
 
-    def finding(df: DataFrame, table: str, row_key: Column, column: str | Column, reason: str) -> DataFrame:
-        col = F.lit(column) if isinstance(column, str) else column
-        return df.select(F.lit(table).alias("table_name"), row_key.cast("string").alias("row_key"), col.alias("column_name"), F.lit(reason).alias("reason"))
-
-    tx, blocks, mapping, vars_df = tables["transactions"], tables["blocks"], tables["tx_id_address_mapping"], tables["vars"]
-
-    def hex_checks(table: str) -> list[tuple[str, str, Column, Column]]:
-        _, scalars, arrays = HEX_COLUMNS[table]
-        out = [(c, "bad_hex", ~hex_is_valid(_checked_text(table, c)), F.lit(None)) for c in scalars]
-        out += [(c, "bad_hex", F.exists(c, lambda x: ~hex_is_valid(x)), F.lit(None)) for c in arrays]
-        return out
-
-    def overflow_checks(table: str) -> list[tuple[str, str, Column, Column]]:
-        return [(c, "overflow", ~smallint_in_range(c), F.lit(None)) for c in SMALLINT_COLUMNS.get(table, (None, []))[1]]
-
-    def null_checks(cols: list[str]) -> list[tuple[str, str, Column, Column]]:
-        return [(c, "null_key", F.col(c).isNull(), F.lit(None)) for c in cols]
-
-    per_table = {
-        "blocks": ("hash", hex_checks("blocks") + overflow_checks("blocks") + null_checks(["hash"])),
-        "transactions": (
-            "transaction_id",
-            hex_checks("transactions")
-            + null_checks(["transaction_id"])
-            + [
-                ("mass", "bad_mass", ~int_text_is_valid("mass"), F.lit(None)),
-                ("subnetwork_id", "null_subnetwork", F.col("subnetwork_id").isNull(), F.lit(None)),
-                ("block_hash", "null_key", F.exists("block_hash", lambda x: x.isNull()), F.lit(None)),
-            ],
-        ),
-        "transactions_inputs": ("id", hex_checks("transactions_inputs") + overflow_checks("transactions_inputs") + null_checks(["transaction_id", "index"])),
-        "transactions_outputs": ("id", hex_checks("transactions_outputs") + overflow_checks("transactions_outputs") + null_checks(["transaction_id", "index"])),
-        "tx_id_address_mapping": ("id", hex_checks("tx_id_address_mapping") + null_checks(["transaction_id", "address"])),
-        "vars": ("key", null_checks(["key"]) + [("key", "stamped", F.col("key") == SCHEMA_VERSION_KEY, F.lit(None)), ("value", "null_value", F.col("value").isNull(), F.lit(None))]),
-    }
-    out = [
-        row_findings(tables[t], t, key, checks).select("table_name", "row_key", "column_name", "reason")
-        for t, (key, checks) in per_table.items()
-    ]
-
-    def repeated(df: DataFrame, keys: list[Column], table: str, row_key: Column, column: str) -> DataFrame:
+    def repeated(df: DataFrame, keys: list[Column], table: str, row_key: Column, column: str) -> None:
         # repeated key values come from a partial aggregation; rows holding them
         # are then found with a semi-join (no key group is gathered in one task)
-        named = df.select(row_key.alias("_row"), *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-        kcols = [f"_k{i}" for i in range(len(keys))]
-        nonnull = named.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in kcols]))
-        dup_keys = nonnull.groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*kcols).checkpoint()
-        dup = nonnull.join(dup_keys, kcols, "left_semi")
-        return finding(dup, table, F.col("_row"), column, "duplicate_key")
-
-    out += [
-        repeated(blocks, [try_hex_to_binary("hash")], "blocks", F.col("hash"), "hash"),
-        repeated(tx, [try_hex_to_binary("transaction_id")], "transactions", F.col("transaction_id"), "transaction_id"),
-        repeated(
-            tx.select("transaction_id", F.explode("block_hash").alias("_e")),
-            [try_hex_to_binary("_e"), try_hex_to_binary("transaction_id")],
-            "transactions",
-            F.col("transaction_id"),
-            "block_hash",
-        ),
-        repeated(
-            mapping,
-            [strip_prefix("address", ADDRESS_PREFIX_LENGTH), try_hex_to_binary("transaction_id")],
-            "tx_id_address_mapping",
-            F.col("id"),
-            "address,transaction_id",
-        ),
-        repeated(vars_df, [F.col("key")], "vars", F.col("key"), "key"),
-    ]
+        names = [f"_k{i}" for i in range(len(keys))]
+        named = df.select(row_key.cast("string").alias("row_key"), *[k.alias(n) for k, n in zip(keys, names, strict=True)])
+        found = named.join(repeated_values(df, keys).checkpoint(), names, "left_semi")
+        out.append(found.select(F.lit(table).alias("table_name"), "row_key", F.lit(column).alias("column_name"), F.lit("duplicate_key").alias("reason")))
+
+    for table in LEGACY_TABLES:
+        for column, keys in unique_keys(table).items():
+            repeated(tables[table], keys, table, F.col(LEGACY[table].key[0]), column)
+    links = tables["transactions"].select("transaction_id", F.explode("block_hash").alias("_e"))
+    repeated(links, [try_hex_to_binary("_e"), try_hex_to_binary("transaction_id")], "transactions", F.col("transaction_id"), "block_hash")
     return _union(out).distinct()
 
 

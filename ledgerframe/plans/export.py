@@ -13,9 +13,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions import epoch_millis, hex_to_binary
+from ledgerframe.functions import epoch_millis, hex_to_binary, parse_int
 from ledgerframe.plans import convert, migrate
+from ledgerframe.sources import tables as store
 from ledgerframe.sources.legacy import read_legacy_table
+from ledgerframe.sources.schemas import TARGET
 
 
 class LegacyExport:
@@ -95,9 +97,73 @@ class LegacyExport:
             F.col("accepting_block_hash").isNotNull().alias("accepted"),
         )
 
+    @cached_property
+    def transaction_masses(self) -> DataFrame:
+        """Decoded id and parsed mass of every transaction."""
+        return self.transactions.select(
+            hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id"), parse_int("mass", "transactions.mass").alias("mass")
+        )
+
     @cached_property
     def accepted_ids(self) -> DataFrame:
         """Decoded ids of transactions that have an accepting block (``is_accepted`` is ignored)."""
         return self.transactions.where(F.col("accepting_block_hash").isNotNull()).select(
             hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id")
         )
+
+
+class MigratedLedger:
+    """The published version-1 tables at a location, under the names that ``LegacyExport`` uses for them.
+
+    Reports take either of the two.  Nothing here reads a legacy table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location
+
+    def target(self, table: str) -> DataFrame:
+        return store.read_published(self.spark, self.location, TARGET[table])
+
+    @cached_property
+    def migrated_inputs(self) -> DataFrame:
+        return self.target("transactions_inputs")
+
+    @cached_property
+    def migrated_outputs(self) -> DataFrame:
+        return self.target("transactions_outputs")
+
+    @cached_property
+    def address_map(self) -> DataFrame:
+        return self.target("addresses_transactions")
+
+    @cached_property
+    def bridge(self) -> DataFrame:
+        return self.target("blocks_transactions")
+
+    @cached_property
+    def acceptances(self) -> DataFrame:
+        return self.target("transactions_acceptances")
+
+    @cached_property
+    def block_hashes(self) -> DataFrame:
+        return self.target("blocks").select("hash")
+
+    @cached_property
+    def block_times(self) -> DataFrame:
+        return self.target("blocks").select("hash", "timestamp")
+
+    @cached_property
+    def transaction_times(self) -> DataFrame:
+        """Id, block_time and acceptance of every transaction; accepted ones have a row in transactions_acceptances."""
+        accepted = self.acceptances.select("transaction_id", F.lit(True).alias("_accepted"))
+        joined = self.target("transactions").select("transaction_id", "block_time").join(accepted, "transaction_id", "left")
+        return joined.select("transaction_id", "block_time", F.col("_accepted").isNotNull().alias("accepted"))
+
+    @cached_property
+    def transaction_masses(self) -> DataFrame:
+        return self.target("transactions").select("transaction_id", "mass")
+
+    @cached_property
+    def accepted_ids(self) -> DataFrame:
+        return self.acceptances.select("transaction_id")

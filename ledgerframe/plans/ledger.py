@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerframe.functions import hex_to_binary, parse_int
+from ledgerframe.functions import hex_to_binary
 from ledgerframe.plans.export import LegacyExport
 
 
@@ -144,14 +144,10 @@ def acceptance_delay(transactions: DataFrame, block_times: DataFrame) -> DataFra
     )
 
 
-def block_summary(block_hashes: DataFrame, transactions: DataFrame, bridge: DataFrame, outputs: DataFrame) -> DataFrame:
+def block_summary(block_hashes: DataFrame, masses: DataFrame, bridge: DataFrame, outputs: DataFrame) -> DataFrame:
     """Per block: contained transactions, their total mass and total output value."""
-    per_tx = transactions.select(
-        hex_to_binary("transaction_id", "transactions.transaction_id").alias("transaction_id"),
-        parse_int("mass", "transactions.mass").alias("mass"),
-    )
     values = outputs.groupBy("transaction_id").agg(F.sum("amount").alias("value"))
-    per_tx = per_tx.join(values, "transaction_id", "left")
+    per_tx = masses.join(values, "transaction_id", "left")
     per_block = (
         bridge.join(per_tx, "transaction_id", "left")
         .groupBy(F.col("block_hash").alias("hash"))
@@ -268,7 +264,7 @@ def acceptance_delay_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
 
 def block_summary_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
     x = LegacyExport(spark, legacy_dir)
-    return block_summary(x.block_hashes, x.transactions, x.bridge, x.migrated_outputs)
+    return block_summary(x.block_hashes, x.transaction_masses, x.bridge, x.migrated_outputs)
 
 
 # Threshold of the registered large-transfer report: 100 coins of 10^8 smallest units.

@@ -32,7 +32,7 @@ from ledgerframe.plans.convert import (
     convert_transactions,
 )
 from ledgerframe.sources import tables as store
-from ledgerframe.sources.legacy import read_legacy_table
+from ledgerframe.sources.legacy import read_legacy_table, read_legacy_tables
 from ledgerframe.sources.schemas import SCHEMA_VERSION, SCHEMA_VERSION_KEY, TARGET, TARGET_TABLES
 
 
@@ -212,7 +212,7 @@ _DEPENDS_ON = {"transactions": "subnetworks"}
 STAGING_THREADS = 6
 
 
-def _stage_concurrently(builders: dict, stage) -> dict[str, tuple[str, int]]:
+def stage_concurrently(builders: dict, stage) -> dict[str, tuple[str, int]]:
     """Stage independent tables as concurrent Spark jobs (dependents after their input).
 
     The scripts of the legacy migration could run side by side; here each table
@@ -241,8 +241,8 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int], order: tuple[str,
     return spark.createDataFrame([(t, int(counts[t])) for t in order if t in counts], "table_name string, row_count bigint")
 
 
-def migrate_all(spark: SparkSession, legacy_dir: str, location: str, run_id: str | None = None) -> DataFrame:
-    """Migrate the six legacy tables into the eleven version-1 tables at ``location``.
+def migrate_tables(spark: SparkSession, legacy: dict[str, DataFrame], location: str, run_id: str | None = None) -> DataFrame:
+    """Migrate the six given legacy tables into the eleven version-1 tables at ``location``.
 
     Refuses already-stamped input, stages and validates every table, writes the
     stamped ``vars`` last as completion marker, and publishes all eleven tables
@@ -250,10 +250,9 @@ def migrate_all(spark: SparkSession, legacy_dir: str, location: str, run_id: str
     only read.  Returns one row per target table with its written row count.
     """
     run_id = run_id or store.new_run_id()
-    legacy = {t: read_legacy_table(spark, legacy_dir, t) for t in ("vars", "blocks", "transactions", "transactions_inputs", "transactions_outputs", "tx_id_address_mapping")}
     vars_stamped = stamp_schema_version(legacy["vars"])
     builders = _target_frames(spark, legacy)
-    staged = _stage_concurrently(
+    staged = stage_concurrently(
         builders, lambda table, build, done: stage_and_validate(spark, location, table, build(done), run_id)
     )
     staged["vars"] = stage_and_validate(spark, location, "vars", vars_stamped, run_id)
@@ -261,6 +260,11 @@ def migrate_all(spark: SparkSession, legacy_dir: str, location: str, run_id: str
     return _counts_frame(spark, {t: v[1] for t, v in staged.items()}, TARGET_TABLES)
 
 
+def migrate_all(spark: SparkSession, legacy_dir: str, location: str, run_id: str | None = None) -> DataFrame:
+    """``migrate_tables`` for the legacy export in a folder."""
+    return migrate_tables(spark, read_legacy_tables(spark, legacy_dir), location, run_id)
+
+
 def resume_migration(spark: SparkSession, legacy_dir: str, location: str) -> DataFrame:
     """Finish a migration that stopped part way at ``location``.
 
@@ -287,7 +291,7 @@ def resume_migration(spark: SparkSession, legacy_dir: str, location: str) -> Dat
                 return path, validate_staged(spark, table, path)
         return stage_and_validate(spark, location, table, build(), attempt)
 
-    staged = _stage_concurrently(builders, lambda table, build, done: reuse_or_build(table, lambda: build(done)))
+    staged = stage_concurrently(builders, lambda table, build, done: reuse_or_build(table, lambda: build(done)))
     staged["vars"] = stage_and_validate(spark, location, "vars", vars_stamped, attempt)
     store.publish(spark, location, [(t, staged[t][0], staged[t][1]) for t in TARGET_TABLES], attempt)
     return _counts_frame(spark, {t: v[1] for t, v in staged.items()}, TARGET_TABLES)

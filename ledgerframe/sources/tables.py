@@ -20,9 +20,9 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from ledgerframe.errors import MigrationError
 from ledgerframe.sources.schemas import TableSpec
@@ -35,6 +35,7 @@ _LOG_SCHEMA = StructType(
         StructField("row_count", LongType()),
         StructField("run_id", StringType()),
         StructField("published_at", StringType()),
+        StructField("earlier", ArrayType(StringType())),
     ]
 )
 
@@ -156,32 +157,52 @@ def staged_path(location: str, table: str, run_id: str) -> str:
     return f"{location.rstrip('/')}/{table}/{run_id}"
 
 
-def publish(spark: SparkSession, location: str, entries: list[tuple[str, str, int]], run_id: str) -> None:
-    """Make staged tables visible: one append of ``(table, path, row_count)`` rows."""
+def publish(
+    spark: SparkSession, location: str, entries: list[tuple[str, str, int]], run_id: str, earlier: dict[str, list[str]] | None = None
+) -> None:
+    """Make staged tables visible: one append of ``(table, path, row_count)`` rows.
+
+    A version may build on the folders of the version before it (``earlier``, by
+    table), so that an append writes its new rows only.
+    """
     now = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    rows = [(t, p, int(n), run_id, now) for t, p, n in entries]
+    rows = [(t, p, int(n), run_id, now, (earlier or {}).get(t)) for t, p, n in entries]
     spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{location.rstrip('/')}/{PUBLISH_LOG}")
 
 
-def published(spark: SparkSession, location: str) -> dict[str, tuple[str, int, str]]:
-    """Latest published ``(path, row_count, run_id)`` per table at a location."""
+def _latest(spark: SparkSession, location: str) -> dict[str, Row]:
+    """The newest log row of each table at a location."""
     log = f"{location.rstrip('/')}/{PUBLISH_LOG}"
     if not path_exists(spark, log):
         return {}
-    rows = spark.read.schema(_LOG_SCHEMA).json(log).collect()
-    latest: dict[str, tuple[str, int, str, str]] = {}
-    for r in rows:
-        cur = latest.get(r["table_name"])
-        if cur is None or r["published_at"] >= cur[3]:
-            latest[r["table_name"]] = (r["path"], r["row_count"], r["run_id"], r["published_at"])
-    return {t: v[:3] for t, v in latest.items()}
+    latest: dict[str, Row] = {}
+    for r in spark.read.schema(_LOG_SCHEMA).json(log).collect():
+        if r["table_name"] not in latest or r["published_at"] >= latest[r["table_name"]]["published_at"]:
+            latest[r["table_name"]] = r
+    return latest
+
+
+def published(spark: SparkSession, location: str) -> dict[str, tuple[str, int, str]]:
+    """Latest published ``(path, row_count, run_id)`` per table at a location."""
+    return {t: (r["path"], r["row_count"], r["run_id"]) for t, r in _latest(spark, location).items()}
+
+
+def published_folders(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """All folders that hold the latest version of each table."""
+    return {t: [*(r["earlier"] or []), r["path"]] for t, r in _latest(spark, location).items()}
 
 
 def read_published(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    entry = published(spark, location).get(spec.name)
-    if entry is None:
+    folders = published_folders(spark, location).get(spec.name)
+    if folders is None:
         raise MigrationError(f"{spec.name} is not published at {location}")
-    return spark.read.schema(spec.schema).parquet(entry[0])
+    return spark.read.schema(spec.schema).parquet(*folders)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a fresh folder and read back: it is computed once, and Spark knows its size."""
+    path = write_table(df, fresh_location(df.sparkSession, purpose))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_staged_table(
