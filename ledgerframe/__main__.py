@@ -16,7 +16,7 @@ import argparse
 import importlib
 import sys
 
-PLAN_MODULES = ("migrate", "audits", "dag", "incremental", "ledger", "lookups", "stats")
+PLAN_MODULES = ("migrate", "audits", "dag", "explorer", "incremental", "ledger", "lookups", "stats")
 
 
 def find_job(name: str):

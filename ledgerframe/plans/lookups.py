@@ -9,6 +9,8 @@ shuffle join, and as neither side is aggregated first, it can split a hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from ledgerframe.sources import tables as store
 from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, TARGET
 
 
-
 def key_set(spark: SparkSession, keys, decode_hex: bool) -> DataFrame:
     """One-column DataFrame ``_k`` of the parameter keys (decoded when hex), nulls left out; keys may repeat."""
     df = keys.select(F.col(keys.columns[0]).alias("_k")) if isinstance(keys, DataFrame) else spark.createDataFrame([(k,) for k in keys], "_k string")
@@ -139,6 +140,53 @@ def write_clustered_address_map(spark: SparkSession, mapping: DataFrame, locatio
     return spark.read.schema(TARGET["addresses_transactions"].schema).parquet(path)
 
 
+def layout(table: str) -> tuple[list[Column], Column]:
+    """Sort order of a table that is laid out for reads, and the same order as one value that ascends."""
+    if table == "blocks":
+        score = F.col("blue_score")
+        return [score.asc_nulls_last()], F.struct(score.isNull().alias("last"), score.alias("value"))
+    if table == "transactions":
+        time = F.col("block_time")
+        return [time.desc_nulls_first()], F.struct(time.isNotNull().alias("last"), (-time).alias("value"))
+    columns = ["address", "block_time", "transaction_id"]
+    return [F.col(c).asc() for c in columns], F.struct(*columns)
+
+
+def overlapping_files(df: DataFrame, key: Column) -> DataFrame:
+    """One row ``row_count, overlapping_files`` for a table in files: how many files share more than an end value with another.
+
+    Only the smallest and largest key of each file are compared.
+    """
+    ranges = df.select(F.col("_metadata.file_path").alias("path"), key.alias("key")).groupBy("path").agg(
+        F.min("key").alias("lo"), F.max("key").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
+    wide = F.col("lo") < F.col("hi")
+    starts = ranges.groupBy("lo").agg(F.max("hi").alias("far"), F.count_if(wide).alias("wide"))
+    order = Window.orderBy("lo")
+    starts = starts.select("lo", "wide", F.max("far").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("before"), F.lead("lo").over(order).alias("after"))
+    shared = (F.col("before") > F.col("lo")) | (F.col("after") < F.col("hi")) | (wide & (F.col("wide") > 1))
+    return ranges.join(starts, "lo").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"), F.count_if(shared).alias("overlapping_files"))
+
+
+def write_clustered_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> DataFrame:
+    """Write migrated tables sorted across files, so that a narrow range is read from few of them.
+
+    ``tables`` has ``blocks`` (by blue score), ``transactions`` (newest first) and
+    ``addresses_transactions`` (by address and time).  Keys are checked before anything is
+    published.  Returns ``table_name, row_count, overlapping_files``, read back from the files.
+    """
+    run_id, entries, found = store.new_run_id(), [], []
+    for table, rows in tables.items():
+        path, (order, key) = store.staged_path(location, table, run_id), layout(table)
+        ranges = store.spreading_ranges(rows, "address") if table == "addresses_transactions" else None
+        store.write_clustered(store.conform(rows, TARGET[table]), path, order, [TARGET[table].key[0]], ranges)
+        entries.append((table, path, migrate.validate_staged(spark, table, path)))
+        written = spark.read.schema(TARGET[table].schema).parquet(path)
+        found.append(overlapping_files(written, key).select(F.lit(table).alias("table_name"), "row_count", "overlapping_files"))
+    store.publish(spark, location, entries, run_id)
+    return reduce(DataFrame.unionByName, found)
+
+
 # --------------------------------------------------------------------------
 # Jobs over a legacy export folder.  Their parameter sets come from the
 # export itself: every legacy block hash or transaction id (so the lookup runs
@@ -229,3 +277,13 @@ def subnetworks_by_text_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
     """Dictionary rows of every subnetwork text that legacy transactions use."""
     transactions = LegacyExport(spark, legacy_dir).transactions
     return subnetworks_by_text(migrate.build_subnetworks(transactions), key_set(spark, transactions.select("subnetwork_id"), decode_hex=False))
+
+
+def write_clustered_tables_job(spark: SparkSession, legacy_dir: str) -> DataFrame:
+    x = LegacyExport(spark, legacy_dir)
+    tables = {
+        "blocks": migrate.migrate_blocks(x.blocks, check_keys=False),
+        "transactions": migrate.migrate_transactions(x.transactions, check_keys=False),
+        "addresses_transactions": x.address_map,
+    }
+    return write_clustered_tables(spark, tables, store.fresh_location(spark, "clustered"))

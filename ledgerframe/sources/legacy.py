@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.errors import MigrationError
 from ledgerframe.sources.schemas import ADDRESS_LABELS, LEGACY, LEGACY_TABLES, TableSpec
+from ledgerframe.sources.tables import create_empty_table, path_exists
 
 
 def table_path(legacy_dir: str, table: str) -> str:
@@ -88,6 +89,20 @@ def read_legacy_tables(spark: SparkSession, legacy_dir: str) -> dict[str, DataFr
     return {t: read_legacy_table(spark, legacy_dir, t) for t in LEGACY_TABLES}
 
 
+def create_missing_tables(spark: SparkSession, legacy_dir: str) -> DataFrame:
+    """Create each absent legacy table, empty and typed; present ones stay as they are, whatever they hold.
+
+    Returns ``table_name, created, row_count`` for the six legacy tables.
+    """
+    rows = []
+    for table in LEGACY_TABLES:
+        path = table_path(legacy_dir, table)
+        created = not path_exists(spark, path)
+        held = create_empty_table(spark, LEGACY[table], path) if created else spark.read.schema(LEGACY[table].schema).parquet(path)
+        rows.append((table, created, held.count()))
+    return spark.createDataFrame(rows, "table_name string, created boolean, row_count bigint")
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str], num_partitions: int = 64) -> DataFrame:
     """Read a legacy table straight from the live database (needs the JDBC driver).
 

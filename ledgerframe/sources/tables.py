@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -130,7 +130,7 @@ def spreading_ranges(df: DataFrame, column: str) -> int:
 def write_clustered(
     df: DataFrame,
     path: str,
-    sort_by: list[str],
+    sort_by: list[str | Column],
     bloom_columns: list[str] = (),
     num_partitions: int | None = None,
     mode: str = "errorifexists",

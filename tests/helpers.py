@@ -12,6 +12,8 @@ def norm_value(v):
         return bytes(v).hex()
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm_value(x) for x in v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
