@@ -7,7 +7,7 @@ shared folder before the next one reads them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.decontamination import mark_leaks
@@ -28,13 +28,30 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return score_quality(docs, model, score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
+def with_row_numbers(docs: DataFrame, row: str) -> DataFrame:
+    """``docs``, as read from files, with a number ``row`` for each row that is the same whenever it is read.
+
+    It consists of the file's number and the row's place in the file.  The list of
+    files, one short row each, is sent to all executors.
+    """
+    path, number = free_name(docs, f"{row}_path"), free_name(docs, f"{row}_file")
+    origin = docs.metadataColumn("_metadata")
+    files = docs.select(origin["file_path"].alias(path)).distinct()
+    files = staged(files.withColumn(number, F.row_number().over(Window.orderBy(path)).cast("long")), "pipeline-files")
+    placed = docs.withColumns({path: origin["file_path"], row: origin["row_index"]}).join(F.broadcast(files), path)
+    return placed.withColumn(row, F.shiftleft(number, 40) + F.col(row)).select(*docs.columns, row)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: the one that comes first in the input."""
+    """Keep one row of each group of near copies: the one that comes first in the input.
+
+    The rows that go are few, as a rule, so that Spark can look them up without moving texts.
+    """
     row = free_name(docs, "row")
-    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline-numbered")
+    numbered = with_row_numbers(docs, row)
     groups = near_copies(numbered.select(F.col(row).alias("doc_id"), "text"))
-    first = staged(groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(row)), "pipeline-first")
-    return numbered.join(first, row, "left_semi").select(*docs.columns)
+    gone = staged(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(row)), "pipeline-gone")
+    return numbered.join(gone, row, "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
