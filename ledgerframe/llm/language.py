@@ -10,7 +10,6 @@ texts is scored with a single product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ LANDMARKS = 400
 SLOTS = (1_024, 4_096, 8_192)
 RIDGE = 1e-3
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_presence(texts: list[str | None]) -> np.ndarray:
@@ -67,7 +65,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         margins = ngram_presence(texts) @ self.weights + self.bias
         best = margins.argmax(axis=1)
-        blank = np.array([not text or not _LETTER.search(text) for text in texts], bool)
+        blank = np.array([not any(map(str.isalpha, text or "")) for text in texts], bool)
         names = [UNKNOWN if b else self.languages[k] for k, b in zip(best.tolist(), blank, strict=True)]
         return names, np.where(blank, 0.0, np.clip((margins.max(axis=1) + 1) / 2, 0, 1))
 

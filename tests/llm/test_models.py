@@ -18,7 +18,7 @@ def _text(rng, kind, n=60):
 def test_languages_of_unseen_texts(documents):
     rng = random.Random(2)
     rows = [(i, _text(rng, "xyz"[i % 3] * 2), "xyz"[i % 3] * 2) for i in range(300)]
-    docs = documents([*rows, (900, None, "xx"), (901, "12 34 !", None), (902, "", "yy"), (None, _text(rng, "xx"), "xx")], "doc_id long, text string, lang string")
+    docs = documents([*rows, (900, None, "xx"), (901, "12 34 ½ ² ① !", None), (902, "", "yy"), (None, _text(rng, "xx"), "xx")], "doc_id long, text string, lang string")
     model = learn_languages(docs, F.col("doc_id") % 2 == 0)
     found = {r["doc_id"]: r for r in identify_languages(docs, model).collect()}
     assert all(found[i]["lang_pred"] == lang for i, _, lang in rows)
