@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +30,16 @@ from ledgerframe.llm.workspace import table
 SAMPLE_PAGES = 300
 COMPOSED_PAGES = 900
 
+# Tags end as HTML says: quotes count only where an attribute's value begins, and a tag that the
+# page does not close reaches to its end.  No part is ever read twice, so time grows with the page.
+_VALUE = r"\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^\s>\"'][^\s>]*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^\"'>])*/>"
-    r"|<(script|style|noscript|template|title|textarea|svg|iframe|object)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+    rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:{_VALUE})?+)?+)*+)(?:>|\Z)"
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+(?:>|\Z)",
+    re.DOTALL,
 )
+#: Elements whose content is no text of the page, with the end of each.
+_HIDDEN = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+(?:>|\Z)", re.IGNORECASE) for name in "script style noscript template title textarea svg iframe object".split()}
 _NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _PART = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img input ins del kbd label mark q s samp small span strike strong sub sup time tt u var wbr td th link meta source".split())
@@ -70,6 +75,7 @@ class Page:
         self.texts: dict[int, str] = {}
         self.links: dict[int, int] = {}
         source, here, start, run, linked, in_link = source or "", 0, 0, [], 0, False
+        opened: Counter[str] = Counter()
 
         def close_run() -> None:
             nonlocal run, linked
@@ -79,20 +85,30 @@ class Page:
                 self._add(here, "#text", "")
             run, linked = [], 0
 
-        def leave(names: tuple[str, ...], within: tuple[str, ...] = ()) -> int:
-            node = here
-            while node > 0 and self.tags[node] not in names:
-                if self.tags[node] in within:
+        def leave(name: str, within: tuple[str, ...] = ()) -> int:
+            """The element around the innermost open ``name``, which closes with all that it holds."""
+            node, left = here, []
+            while opened[name] and node > 0:
+                if self.tags[node] != name and self.tags[node] in within:
                     return here
+                left.append(self.tags[node])
                 node = self.parents[node]
-            return self.parents[node] if node > 0 else here
+                if left[-1] == name:
+                    opened.subtract(left)
+                    return node
+            return here
 
-        for token in _TOKEN.finditer(source):
+        while token := _TOKEN.search(source, start):
             if token.start() > start:
                 run.append(source[start : token.start()])
                 linked += in_link * (token.start() - start)
             start = token.end()
-            closing, tag, attributes = token[2], (token[3] or "").lower(), token[4]
+            closing, tag, attributes = token[1], (token[2] or "").lower(), token[3]
+            if tag in _HIDDEN:
+                if not closing and not (tag == "svg" and attributes.endswith("/")):
+                    end = _HIDDEN[tag].search(source, start)
+                    start = end.end() if end else len(source)
+                continue
             if tag == "a":
                 in_link = not closing
             if tag in ("br", "td", "th"):
@@ -101,14 +117,15 @@ class Page:
                 continue
             close_run()
             if closing:
-                here = leave((tag,))
+                here = leave(tag)
                 continue
             if tag in ("p", "li", "dt", "dd", "tr", "option"):
-                here = leave((tag,), ("ul", "ol", "dl", "table", "div", "section", "article", "select"))
+                here = leave(tag, ("ul", "ol", "dl", "table", "div", "section", "article", "select"))
             elif here and self.tags[here] == "p":
-                here = self.parents[here]  # a paragraph ends where another block starts
+                here = leave("p")  # a paragraph ends where another block starts
             if tag != "hr":
                 here = self._add(here, tag, attributes)
+                opened[tag] += 1
         run.append(source[start:])
         close_run()
 

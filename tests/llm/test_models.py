@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -78,3 +79,17 @@ def test_blocks_and_white_space():
 def test_text_after_an_empty_drawing_stays():
     page = Page('<p>a <svg class="i" href="/x>y"/>b</p><svg/><p>c<svg><path d="M0"/><text>no</text></svg></p><svg-icon name="x"></svg-icon><p>d</p>')
     assert list(page.texts.values()) == ["a b", "c", "d"]
+
+
+def test_tags_end_where_html_says():
+    def texts(source):
+        return list(Page(source).texts.values())
+
+    assert texts('<p title="5"">one</p>') == ["one"]
+    assert texts("<p data-x=it's>one</p><p>two's</p>") == ["one", "two's"]
+    assert texts('a < b <3<script src="</script>">no</script >c<!-->d<!-- e --!>f') == ["a < b <3cdf"]
+    assert texts('one<p class="two') == ["one"]
+    started = time.process_time()
+    for part in ("<a ", "</script ", '<a b="', "<!a", "<script ", "<!--"):
+        texts(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 6
