@@ -5,7 +5,8 @@ Runs of ``SEED_WORDS`` words that occur in both select the items to compare.
 Then the longest run of words that both share is marked in both, and again the
 longest among what is unmarked, down to the seed length.  Running Karp-Rabin
 hashes find the runs.  The share of the item's words that end up marked decides.
-Items shorter than a seed leak if the document holds all their words in a row.
+Items shorter than a seed, such as a name, occur in many texts that leak nothing.
+They count where such items, each whole, make up at least half of the document.
 
 Benchmarks are small beside a corpus.  They are sent to the executors in blocks
 of ``BLOCK_CHARS`` characters, and every document meets every block.
@@ -25,11 +26,14 @@ from ledgerframe.llm.workspace import free_name, table, with_computed
 
 SEED_WORDS = 5
 COVERAGE = 0.8
+#: Share of a text's words that items shorter than a seed must make up to count.
+SHORT_SHARE = 0.5
 BLOCK_CHARS = 32_000_000
 #: Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?![\W_])[{_UNSPACED}]")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def split_words(text: str | None) -> list[str]:
@@ -40,33 +44,69 @@ def split_words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+class RunningHashes:
+    """Karp-Rabin hashes (modulo 2^64) of all runs of words, of any length, from one pass over the words."""
+
+    def __init__(self, words: np.ndarray):
+        n = len(words)
+        self.powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _BASE)]), dtype=np.uint64)
+        self.inverse = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, _INVERSE)]), dtype=np.uint64)
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(words * self.powers[:n], dtype=np.uint64)])
+
+    def of(self, length: int) -> np.ndarray:
+        """Hash of the run of ``length`` words at each start."""
+        runs = max(len(self.sums) - length, 0)
+        return (self.sums[length:] - self.sums[:runs]) * self.inverse[:runs]
+
+
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash of every run of ``length`` words (modulo 2^64)."""
-    made = np.zeros(max(len(words) - length + 1, 0), np.uint64)
-    for k in range(length):
-        made = made * _BASE + words[k : k + len(made)]
-    return made
+    return RunningHashes(words).of(length)
+
+
+def _free_starts(free: np.ndarray, length: int) -> np.ndarray:
+    """Starts of the runs of ``length`` words that are all unmarked."""
+    taken = np.concatenate([[0], np.cumsum(~free)])
+    return np.flatnonzero(taken[length:] == taken[: max(len(taken) - length, 0)])
 
 
 def tile(item: np.ndarray, text: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
-    """Non-overlapping shared runs (start in item, start in text, length), longest first."""
+    """Non-overlapping shared runs (start in item, start in text, length), longest first.
+
+    A shared run holds shared runs of every smaller length, so bisection finds the longest.
+    """
     free_item, free_text, tiles = np.ones(len(item), bool), np.ones(len(text), bool), []
-    for length in range(min(len(item), len(text)), least - 1, -1):
+    item_hashes, text_hashes = RunningHashes(item), RunningHashes(text)
+
+    def shared(length: int) -> tuple[np.ndarray, np.ndarray]:
+        here, there = _free_starts(free_item, length), _free_starts(free_text, length)
+        return here, there[np.isin(text_hashes.of(length)[there], item_hashes.of(length)[here])]
+
+    most = min(len(item), len(text))
+    while most >= least:
+        low, high = least - 1, most
+        while low < high:
+            middle = (low + high + 1) // 2
+            if len(shared(middle)[1]):
+                low = middle
+            else:
+                high = middle - 1
+        if low < least:
+            break
+        here, there = shared(low)
         places = defaultdict(list)
-        for i, h in enumerate(run_hashes(item, length).tolist()):
-            if free_item[i : i + length].all():
-                places[h].append(i)
-        if not places:
-            continue
-        hashes = run_hashes(text, length)
-        for j in np.flatnonzero(np.isin(hashes, np.fromiter(places, np.uint64))).tolist():
-            if not free_text[j : j + length].all():
-                continue
-            for i in places[int(hashes[j])]:
-                if free_item[i : i + length].all() and (item[i : i + length] == text[j : j + length]).all():
-                    free_item[i : i + length] = free_text[j : j + length] = False
-                    tiles.append((i, j, length))
-                    break
+        for i, h in zip(here[::-1].tolist(), item_hashes.of(low)[here[::-1]].tolist(), strict=True):
+            places[h].append(i)
+        for j, h in zip(there.tolist(), text_hashes.of(low)[there].tolist(), strict=True):
+            if not (free_text[j] and free_text[j + low - 1]):
+                continue  # marked runs are as long as this one, so they cover an end of it
+            starts = places[h]
+            while starts and not (free_item[starts[-1]] and free_item[starts[-1] + low - 1]):
+                starts.pop()
+            if starts and (item[starts[-1] : starts[-1] + low] == text[j : j + low]).all():
+                i = starts.pop()
+                free_item[i : i + low] = free_text[j : j + low] = False
+                tiles.append((i, j, low))
+        most = low - 1
     return tiles
 
 
@@ -92,15 +132,18 @@ class BenchmarkIndex:
         self.seeds, self.owners = found[order], owners[order]
 
     def short_leaks(self, words: np.ndarray) -> list[dict]:
-        """Items shorter than a seed that ``words`` hold as a whole."""
-        found = []
+        """Items shorter than a seed that ``words`` hold as a whole, if they make up enough of these."""
+        found, held = [], np.zeros(len(words), bool)
         for n, hashes in self.short_hashes.items():
             runs = run_hashes(words, n)
             for k in np.flatnonzero(np.isin(hashes, runs)).tolist():
                 item_id, item = self.short[n][k]
-                if any((words[j : j + n] == item).all() for j in np.flatnonzero(runs == hashes[k]).tolist()):
+                places = [j for j in np.flatnonzero(runs == hashes[k]).tolist() if (words[j : j + n] == item).all()]
+                if places:
                     found.append({"item_id": item_id, "coverage": 1.0})
-        return found
+                for j in places:
+                    held[j : j + n] = True
+        return found if held.sum() >= SHORT_SHARE * len(words) else []
 
     def leaks(self, text: str | None, coverage: float) -> list[dict]:
         """Items of which the text covers at least the share ``coverage``."""
@@ -137,8 +180,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaks", cover
     """``docs`` with an array column ``name`` of the benchmark items that each text covers.
 
     ``benchmark`` has ``item_id, text``.  Null and empty texts leak nothing.
-    Items of fewer than ``SEED_WORDS`` words count if a text holds them whole.  An
-    empty benchmark leaves every array empty.
+    Items of fewer than ``SEED_WORDS`` words count if a text holds them whole and consists
+    of such items by at least the share ``SHORT_SHARE``.  An empty benchmark leaves every array empty.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)

@@ -89,3 +89,27 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark, documents):
     texts = ["a zebra, quartz!", "quartz zebra", "昨日の問題は「水は何度で沸騰しますか」でした。", "请问光合作用在哪里进行呢", "水は冷たい。光合作用", "zebra", None]
     found = mark_leaks(documents(list(enumerate(texts))), benchmark).orderBy("doc_id").collect()
     assert [[x["item_id"] for x in r["leaks"]] for r in found] == [[0], [], [1], [2], [], [], []]
+
+
+def test_longest_shared_runs_are_marked_first():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        item, text = (rng.integers(1, 4, rng.integers(0, 40)).astype(np.uint64) for _ in range(2))
+        free, used, wanted = [True] * len(item), [True] * len(text), []
+        for n in range(min(len(item), len(text)), 2, -1):
+            for j in range(len(text) - n + 1):
+                for i in range(len(item) - n + 1):
+                    if all(free[i : i + n]) and all(used[j : j + n]) and (item[i : i + n] == text[j : j + n]).all():
+                        free[i : i + n] = used[j : j + n] = [False] * n
+                        wanted.append((i, j, n))
+        assert tile(item, text, 3) == wanted
+
+
+def test_long_items_are_found_and_common_names_are_not(spark, documents):
+    rng = random.Random(8)
+    long, short = _words(rng, 5000).split(), "Photosynthesis converts sunlight"
+    turned = " ".join(long[2500:] + ["between"] + long[:2500])
+    docs = documents([(1, turned), (2, "We went to Paris."), (3, f"He said: {short.lower()}!"), (4, " ".join(long[:3000])), (5, None)])
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, "Paris"), (3, short), (4, None), (5, "")], "item_id long, text string")
+    found = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in mark_leaks(docs, benchmark).collect()}
+    assert found == {1: [1], 2: [], 3: [3], 4: [], 5: []}
