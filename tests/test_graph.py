@@ -94,6 +94,25 @@ def test_breadth_first_random(spark):
     assert got == bfs(edges, seeds)
 
 
+def test_breadth_first_shuffles_the_edges_once(spark, monkeypatch):
+    """Of two sides joined in a hop, only the reached vertices move."""
+    path = spark.createDataFrame([(i, i + 1) for i in range(4)], "src long, dst long")
+    plans, join = [], type(path).join
+
+    def noted(self, other, on=None, how=None):
+        if self.columns == ["src", "dst"]:
+            other = other.hint("merge")
+            plans.append(join(self, other, on, how)._jdf.queryExecution().executedPlan().toString())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(path), "join", noted)
+    got = {r.node: r.hops for r in breadth_first(path, spark.createDataFrame([(0,)], "node long")).collect()}
+    assert got == {1: 1, 2: 2, 3: 3, 4: 4}
+    assert len(plans) == 5
+    for plan in plans:
+        assert plan.count("ENSURE_REQUIREMENTS") == 1, plan
+
+
 def test_selected_chain_matches_python_walk(spark, sf001):
     from ledgerframe.plans.dag import selected_chain
     from ledgerframe.sources.legacy import read_legacy_table
