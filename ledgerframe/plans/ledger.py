@@ -45,13 +45,18 @@ def spent_outpoints(inputs: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def utxo_set(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Outputs of accepted transactions not spent by any accepted transaction."""
+def unspent_outputs(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Rows of ``outputs`` of accepted transactions not spent by any accepted transaction."""
     # the anti-join runs first: outputs leave their dedup partitioned on
     # (transaction_id, index) and the distinct spent outpoints arrive partitioned
     # the same way, so that join needs no further exchange
     unspent = outputs.join(spent_outpoints(inputs, accepted), ["transaction_id", "index"], "left_anti")
-    unspent = unspent.join(accepted, "transaction_id", "left_semi")
+    return unspent.join(accepted, "transaction_id", "left_semi")
+
+
+def utxo_set(accepted: DataFrame, inputs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """Outputs of accepted transactions not spent by any accepted transaction."""
+    unspent = unspent_outputs(accepted, inputs, outputs)
     return unspent.select("transaction_id", "index", "amount", F.col("script_public_key_address").alias("address"))
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.errors import MigrationError
+from ledgerframe.operators import reshape
 from ledgerframe.plans import migrate
+from ledgerframe.sources import tables as store
 from ledgerframe.sources.schemas import LEGACY, TARGET
 
 
@@ -278,3 +281,28 @@ def test_read_legacy_rejects_a_part_file_without_a_column(spark, tmp_path):
     spark.createDataFrame([("l",)], "key string").write.mode("append").parquet(f"{folder}/vars.parquet")
     with pytest.raises(MigrationError, match="value missing"):
         read_legacy_table(spark, folder, "vars")
+
+
+@pytest.mark.parametrize("few", [0, 1_000_000])
+@pytest.mark.parametrize("digest", [None, "same"])
+def test_dedupe_of_wide_rows_equals_the_plain_one(spark, monkeypatch, few, digest):
+    """Also when many keys repeat and when different keys share a digest."""
+    rows = [(i, i % 40 if i < 60 else i, None if i % 7 == 0 else i % 2, f"row {i}") for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, k long, j long, text string")
+    wanted = sorted(map(tuple, reshape.dedupe_first(df, ["k", "j"], "id").collect()))
+    monkeypatch.setattr(reshape, "FEW_KEYS", few)
+    if digest:
+        monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(digest))
+    assert sorted(map(tuple, reshape.dedupe_first_few(df, ["k", "j"], "id").collect())) == wanted
+
+
+def test_keys_that_share_a_digest_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit("same"))
+    for texts, error in ((["a", "b"], None), (["a", "a"], "repeated or null key"), (["a", None], "repeated or null key")):
+        rows = spark.createDataFrame([(t, "x") for t in texts], TARGET["vars"].schema)
+        path = store.write_table(rows, store.fresh_location(spark, "test-keys"))
+        if error is None:
+            assert migrate.validate_staged(spark, "vars", path) == 2
+        else:
+            with pytest.raises(MigrationError, match=error):
+                migrate.validate_staged(spark, "vars", path)

@@ -74,3 +74,25 @@ def test_changed_balances_are_not_published(spark, sf0001, monkeypatch):
     with pytest.raises(MigrationError, match="unspent outputs"):
         prune.prune_old_history(spark, location, f"{location}-archive", 2**62)
     assert store.published_folders(spark, location) == folders
+
+
+def test_a_table_is_shuffled_once_for_both_parts(spark, sf0001, monkeypatch):
+    """Kept and archived rows of a table come from one join with the keys that go."""
+    location, joins = store.fresh_location(spark, "test-prune"), []
+    migrate.migrate_all(spark, sf0001, location)
+    right = prune.keys_to_archive
+
+    def noted(ledger, coins, before):
+        keys = right(ledger, coins, before)
+        target = ledger.target
+        ledger.target = lambda table: joins.append(table) or target(table)
+        return keys
+
+    monkeypatch.setattr(prune, "keys_to_archive", noted)
+    plans = []
+    load = store.load_table
+    monkeypatch.setattr(store, "load_table", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()) or load(df, *rest))
+    prune.prune_old_history(spark, location, f"{location}-archive", 2**62)
+    assert sorted(joins) == sorted([*prune.OF_TRANSACTIONS, "transactions_outputs", "blocks"])
+    assert len(plans) == 2 * len(joins)
+    assert all("InMemoryTableScan" in plan for plan in plans)
