@@ -9,6 +9,8 @@ its length.
 
 from __future__ import annotations
 
+from array import array
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -128,26 +130,30 @@ def settle(links: pd.DataFrame, outside: pd.DataFrame) -> pd.DataFrame:
     base = np.bincount(child, links["base"], len(ids))
     order = np.argsort(child, kind="stable")
     own = np.unique(child)
-    starts = dict(zip(own.tolist(), np.split(order, np.searchsorted(child[order], own[1:])), strict=True))
-    sources = {c: (parent[rows].tolist(), links["weight"].to_numpy()[rows].tolist()) for c, rows in starts.items()}
-    ordered, seen = [], set()
-    for first in sources:
-        stack = [(first, False)]
+    # a node's links lie at first[node] to first[node + 1]; views of arrays take far less memory than lists
+    first = memoryview(np.searchsorted(child[order], np.arange(len(ids) + 1)))
+    parents, weights = memoryview(parent[order]), memoryview(links["weight"].to_numpy(dtype=float)[order])
+    ordered, seen = array("q"), bytearray(len(ids))
+    for start in own.tolist():
+        stack = [start]
         while stack:
-            node, done = stack.pop()
-            if done:
-                ordered.append(node)
-            elif node not in seen:
-                seen.add(node)
-                stack.append((node, True))
-                stack.extend((p, False) for p in sources[node][0] if p in sources and p not in seen)
-    values, change = share.tolist(), 1.0
+            node = stack.pop()
+            if node < 0:  # all its parents are done
+                ordered.append(~node)
+            elif not seen[node]:
+                seen[node] = 1
+                stack.append(~node)
+                for parent_node in parents[first[node] : first[node + 1]]:
+                    if not seen[parent_node] and first[parent_node] < first[parent_node + 1]:
+                        stack.append(parent_node)
+    values, base, change = memoryview(share), memoryview(base), 1.0
     while change > SETTLED:
         change = 0.0
         for node in ordered:
-            new = base[node] + sum(w * values[p] for p, w in zip(*sources[node], strict=True))
-            change, values[node] = max(change, abs(new - values[node])), float(new)
-    return pd.DataFrame({"block": links["block"].iloc[0], "transaction_id": ids[own], "share": np.array(values)[own]})
+            own_links = slice(first[node], first[node + 1])
+            new = base[node] + sum(w * values[p] for p, w in zip(parents[own_links], weights[own_links], strict=True))
+            change, values[node] = max(change, abs(new - values[node])), new
+    return pd.DataFrame({"block": links["block"].iloc[0], "transaction_id": ids[own], "share": share[own]})
 
 
 def tainted_shares(marked: DataFrame, transaction_times: DataFrame, inputs: DataFrame, outputs: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
-from ledgerframe.plans.flows import owner_flows, tainted_balances, tainted_shares
+from ledgerframe.plans.flows import owner_flows, settle, tainted_balances, tainted_shares
 
 INPUTS = "transaction_id binary, index smallint, previous_outpoint_hash binary, previous_outpoint_index smallint"
 OUTPUTS = "transaction_id binary, index smallint, amount bigint, script_public_key_address string"
@@ -56,3 +58,16 @@ def test_flows_between_owners(spark):
     accepted = spark.createDataFrame([(name(1),), (name(2),)], "transaction_id binary")
     found = {tuple(r) for r in map(lambda r: (r[0], r[1], r[2], r[3], tuple(r[4]), tuple(r[5])), owner_flows(clusters, known, accepted, inputs, outputs).collect())}
     assert found == {("a", "c", 1, 35, ("Shop", "Éclair"), ("Shop",)), ("a", "d", 1, 0, ("Shop", "Éclair"), ())}
+
+
+def test_settling_a_block_takes_little_memory():
+    n = 20_000
+    names = [i.to_bytes(32, "big") for i in range(n + 1)]
+    links = pd.DataFrame({"block": 0, "child": names[1:], "parent": names[:-1], "weight": 1.0, "base": 0.0})
+    outside = pd.DataFrame({"parent": names[:1], "share": [0.5]})
+    tracemalloc.start()
+    shares = settle(links, outside)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shares) == n and (shares["share"] == 0.5).all()
+    assert peak < 300 * n
