@@ -27,6 +27,7 @@ from ledgerframe.operators.checks import check_max_length, check_not_null, check
 from ledgerframe.operators.reshape import dedupe_first
 from ledgerframe.plans import convert, migrate
 from ledgerframe.plans.export import LegacyExport
+from ledgerframe.sources import tables as store
 from ledgerframe.sources.schemas import ADDRESS_PREFIX_LENGTH, LEGACY, LEGACY_TABLES, SCHEMA_VERSION, SCHEMA_VERSION_KEY, TARGET
 
 
@@ -455,11 +456,14 @@ def preflight_migration_check(tables: dict[str, DataFrame]) -> DataFrame:
         out.append(row_findings(tables[table], table, key, checks).select("table_name", "row_key", "column_name", "reason"))
 
     def repeated(df: DataFrame, keys: list[Column], table: str, row_key: Column, column: str) -> None:
-        # repeated key values come from a partial aggregation; rows holding them
-        # are then found with a semi-join (no key group is gathered in one task)
+        # only rows whose 64-bit key digest repeats are compared by their whole key;
+        # both sets are written, so that Spark knows how small they are
         names = [f"_k{i}" for i in range(len(keys))]
-        named = df.select(row_key.cast("string").alias("row_key"), *[k.alias(n) for k, n in zip(keys, names, strict=True)])
-        found = named.join(repeated_values(df, keys).checkpoint(), names, "left_semi")
+        named = df.select(row_key.cast("string").alias("row_key"), *[k.alias(n) for k, n in zip(keys, names, strict=True)]).dropna(subset=names)
+        digests = named.select(F.xxhash64(*names).alias("_digest"))
+        twice = store.written(repeated_values(digests, [F.col("_digest")]), "repeated-digests").withColumnRenamed("_k0", "_digest")
+        likely = store.written(named.withColumn("_digest", F.xxhash64(*names)).join(twice, "_digest", "left_semi"), "repeated-keys")
+        found = likely.join(repeated_values(likely, [F.col(n) for n in names]), names, "left_semi")
         out.append(found.select(F.lit(table).alias("table_name"), "row_key", F.lit(column).alias("column_name"), F.lit("duplicate_key").alias("reason")))
 
     for table in LEGACY_TABLES:

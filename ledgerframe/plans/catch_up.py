@@ -8,13 +8,12 @@ block can change, so that narrow table is written anew.  All tables are publishe
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.errors import MigrationError
-from ledgerframe.functions import hex_to_binary, narrow_to_smallint
 from ledgerframe.operators.checks import require_empty
-from ledgerframe.operators.reshape import assign_surrogate_ids
+from ledgerframe.operators.reshape import assign_surrogate_ids, dedupe_first
 from ledgerframe.plans import migrate
 from ledgerframe.plans.audits import preflight_migration_check
 from ledgerframe.sources import tables as store
@@ -26,17 +25,14 @@ GROWING = (
 )
 
 
-def new_rows(legacy: DataFrame, target: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    """Legacy rows whose converted key the target lacks.
+def new_rows(rows: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """Converted rows whose key the target lacks.
 
     Only keys are shuffled to find these.  The new keys are written out first, so that
-    Spark can broadcast them to the wide legacy rows if they are few.
+    Spark can broadcast them to the wide rows if they are few.
     """
-    names = {k: f"_new_{k}" for k in keys}
-    known = target.select(*[F.col(k).alias(n) for k, n in names.items()])
-    unseen = legacy.select(*[keys[k].alias(n) for k, n in names.items()]).join(known, list(names.values()), "left_anti").distinct()
-    wanted = store.written(unseen, "new-keys")
-    return legacy.withColumns({n: keys[k] for k, n in names.items()}).join(wanted, list(names.values()), "left_semi").select(*legacy.columns)
+    unseen = rows.select(*keys).join(target.select(*keys), keys, "left_anti").distinct()
+    return rows.join(store.written(unseen, "new-keys"), keys, "left_semi").select(*rows.columns)
 
 
 def new_subnetworks(transactions: DataFrame, current: DataFrame) -> DataFrame:
@@ -60,26 +56,25 @@ def catch_up_migration(spark: SparkSession, legacy: dict[str, DataFrame], locati
     require_empty(preflight_migration_check(legacy), "the legacy tables hold a row that cannot be migrated")
     current = {t: store.read_published(spark, location, TARGET[t]) for t in GROWING}
     tx = legacy["transactions"]
-    transaction_id, index = hex_to_binary("transaction_id", "transaction_id"), narrow_to_smallint("index", "index")
 
     def unseen(df: DataFrame, table: str) -> DataFrame:
         return df.join(current[table].select(*TARGET[table].key), list(TARGET[table].key), "left_anti")
 
     def transactions(staged: dict) -> DataFrame:
         dictionary = current["subnetworks"].unionByName(spark.read.schema(TARGET["subnetworks"].schema).parquet(staged["subnetworks"][0]))
-        return migrate.migrate_transactions(new_rows(tx, current["transactions"], {"transaction_id": transaction_id}), dictionary, check_keys=False)
+        return new_rows(migrate.migrate_transactions(tx, dictionary, check_keys=False), current["transactions"], ["transaction_id"])
 
-    def keyed(table: str) -> DataFrame:
-        return new_rows(legacy[table], current[table], {"transaction_id": transaction_id, "index": index})
+    def dedupe_new(table: str):
+        return lambda rows, keys, order_by: dedupe_first(new_rows(rows, current[table], keys), keys, order_by)
 
     builders = {
-        "blocks": lambda s: migrate.migrate_blocks(new_rows(legacy["blocks"], current["blocks"], {"hash": hex_to_binary("hash", "blocks.hash")}), check_keys=False),
+        "blocks": lambda s: new_rows(migrate.migrate_blocks(legacy["blocks"], check_keys=False), current["blocks"], ["hash"]),
         "subnetworks": lambda s: new_subnetworks(tx, current["subnetworks"]),
         "blocks_transactions": lambda s: unseen(migrate.build_blocks_transactions(tx, check_keys=False), "blocks_transactions"),
         "transactions_acceptances": lambda s: migrate.build_acceptances(tx, check_keys=False),
         "transactions": transactions,
-        "transactions_inputs": lambda s: migrate.migrate_inputs(keyed("transactions_inputs")),
-        "transactions_outputs": lambda s: migrate.migrate_outputs(keyed("transactions_outputs")),
+        "transactions_inputs": lambda s: migrate.migrate_inputs(legacy["transactions_inputs"], dedupe_new("transactions_inputs")),
+        "transactions_outputs": lambda s: migrate.migrate_outputs(legacy["transactions_outputs"], dedupe_new("transactions_outputs")),
         "addresses_transactions": lambda s: unseen(migrate.migrate_address_map(legacy["tx_id_address_mapping"], check_keys=False), "addresses_transactions"),
         "vars": lambda s: migrate.stamp_schema_version(legacy["vars"]),
     }

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.errors import MigrationError
-from ledgerframe.plans import migrate
+from ledgerframe.operators.reshape import dedupe_first
+from ledgerframe.plans import ledger, migrate
 from ledgerframe.plans.audits import preflight_migration_check
-from ledgerframe.plans.catch_up import catch_up_migration
+from ledgerframe.plans.catch_up import catch_up_migration, new_rows
 from ledgerframe.plans.export import LegacyExport, MigratedLedger
 from ledgerframe.plans.quarantine import MADE_FROM, migrate_with_quarantine
 from ledgerframe.plans.reports import REPORTS, write_reports
@@ -136,3 +137,15 @@ def test_reports_without_rows_have_no_total(spark):
     migrate.migrate_tables(spark, {t: df.limit(0) for t, df in small_tables(spark).items()}, location)
     assert MigratedLedger(spark, location).block_times.count() == 0
     assert {(r.row_count, r.total) for r in write_reports(spark, location, store.fresh_location(spark, "test-reports")).collect()} == {(0, None)}
+
+
+def test_new_rows_are_shuffled_once_for_join_and_dedup(spark):
+    rows = spark.createDataFrame([(1, 1, 0), (2, 1, 0), (3, 2, 0)], "id long, k long, j long")
+    new = new_rows(rows, spark.createDataFrame([(2, 0)], "k long, j long"), ["k", "j"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        once = dedupe_first(new, ["k", "j"], "id")
+        assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert [tuple(r) for r in once.collect()] == [(1, 1, 0)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
