@@ -41,11 +41,15 @@ def write_reports(spark: SparkSession, location: str, out: str) -> DataFrame:
     Returns ``report, row_count, total``: the number of rows written and the sum of
     the report's main column, null when no row has a value.
     """
-    source = MigratedLedger(spark, location)
+    source, out = MigratedLedger(spark, location), out.rstrip("/")
+    coins = spark.read.parquet(store.write_table(utxo_set(source), f"{out}/utxo_set"))
 
     def write(item: tuple[str, tuple[Callable[[Source], DataFrame], str]]) -> DataFrame:
         name, (build, column) = item
-        path = store.write_table(build(source), f"{out.rstrip('/')}/{name}")
+        path = f"{out}/{name}"
+        if name != "utxo_set":
+            # balances add up the coins that are written already
+            store.write_table(ledger.address_balances(coins) if name == "address_balances" else build(source), path)
         total = F.sum(F.col(column).cast("decimal(38,0)")).cast("decimal(38,0)").alias("total")
         return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"), total).select(F.lit(name).alias("report"), "row_count", "total")
 

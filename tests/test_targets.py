@@ -149,3 +149,11 @@ def test_new_rows_are_shuffled_once_for_join_and_dedup(spark):
         assert [tuple(r) for r in once.collect()] == [(1, 1, 0)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_unspent_coins_are_computed_once_for_all_reports(spark, monkeypatch):
+    location, calls, right = store.fresh_location(spark, "test-reports"), [], ledger.utxo_set
+    migrate.migrate_tables(spark, small_tables(spark), location)
+    monkeypatch.setattr(ledger, "utxo_set", lambda *tables: calls.append(1) or right(*tables))
+    write_reports(spark, location, store.fresh_location(spark, "test-reports"))
+    assert len(calls) == 1
