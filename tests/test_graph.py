@@ -113,6 +113,30 @@ def test_breadth_first_shuffles_the_edges_once(spark, monkeypatch):
         assert plan.count("ENSURE_REQUIREMENTS") == 1, plan
 
 
+def test_breadth_first_leaves_visited_vertices_in_place(spark, monkeypatch):
+    """A hop moves its frontier and what that leads to, but no vertex that earlier hops reached."""
+    path = spark.createDataFrame([(i, i + 1) for i in range(6)] + [(3, 0), (5, 2)], "src long, dst long")
+    plans, join = [], type(path).join
+
+    def noted(self, other, on=None, how=None):
+        joined = join(self, other, on, how)
+        if how == "left_anti":
+            plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined
+
+    monkeypatch.setattr(type(path), "join", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = {r.node: r.hops for r in breadth_first(path, spark.createDataFrame([(0,)], "node long")).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {i: i for i in range(1, 7)}
+    assert len(plans) >= 7
+    for plan in plans:
+        assert plan.count("ENSURE_REQUIREMENTS") == 2, plan
+
+
 def test_selected_chain_matches_python_walk(spark, sf001):
     from ledgerframe.plans.dag import selected_chain
     from ledgerframe.sources.legacy import read_legacy_table
