@@ -1,8 +1,8 @@
-"""Whole-text tokenization with a cache of already encoded words.
+"""Whole-text tokenization that encodes each distinct word once.
 
-Most of a corpus is the same words again and again.  A text is cut where the
-tokenizer itself always starts a new word, each distinct chunk is encoded once
-per Python worker, and the ids of the chunks are joined.  The result equals
+Most of a corpus is the same words again and again.  Texts are cut into chunks
+where the tokenizer itself always starts anew, each distinct chunk is encoded
+once per Python worker, and the ids of the chunks are joined.  The result equals
 encoding the whole text at once.
 """
 
@@ -15,15 +15,38 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Chunks that each of the two cache generations holds (about 60 MB).
 GENERATION = 300_000
 #: Characters of the texts that are encoded together.
-GROUP_CHARS = 30_000
+GROUP_CHARS = 4_000_000
+#: Longer chunks are not kept in the cache.
+LONGEST_KEPT = 100
 
-_BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
-_LOOSE_SPACE = re.compile(r" (?:\s|$)")
-_TRAILING_MARKS = ",.!*#$%&"
+_SPACES = b"\t\n\x0b\x0c\r "
+_MARKS = b",.!?;:*#$%&()"
+_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
+#: First bytes of the white space beyond ASCII.
+_WIDE_SPACES = b"\xc2\xe1\xe2\xe3"
+#: One word of Latin letters that normalization leaves as they are, but for their case.
+_WORD = re.compile("[ ]?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]{1,99}")
+
+
+def _among(values: bytes) -> np.ndarray:
+    """A table that tells for each byte whether it is among ``values``."""
+    found = np.zeros(256, bool)
+    found[list(values)] = True
+    return found
+
+
+def _packed(kind: pa.DataType, offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """The strings or binary values that lie end to end in ``values``, without a copy."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
+
+
+_IS_SPACE, _IS_MARK, _IS_LETTER = _among(_SPACES), _among(_MARKS), _among(_LETTERS)
 
 
 class TextEncoder:
@@ -36,14 +59,19 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        made = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.width = id_width(definition)
         self.end = np.array([end_id], f"<u{self.width}").tobytes()
-        self.kind = _kind(json.loads(definition))
-        self.lead = " " if self.kind == "spaced words" else ""
-        self.border = _border_ids(json.loads(definition), self.kind)
+        self.kind = _kind(made)
+        self.border = _border_ids(made, self.kind)
+        # the same model for lines that are one normalized word each
+        self.word_tokenizer = Tokenizer(self.tokenizer.model)
+        self.word_tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split("\n", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # white space before an added token ends a text of its own
+        self.solid = ~_among(_SPACES + _WIDE_SPACES + b"".join(t["content"].encode()[:1] for t in made["added_tokens"]))
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -51,63 +79,82 @@ class TextEncoder:
         return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _words(self, words: list[str]) -> list[bytes]:
-        """Encode words as one text and tell their ids apart by the mark that each word's first or last id bears."""
+        """Encode words as lines of one text and tell their ids apart by the mark that each word's first or last id bears."""
         if not words:
             return []
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, f"<u{self.width}")
+        text, alone = "\n".join(words), None
+        if self.kind == "spaced words":  # a word without a space gets a line with only a space ahead, whose id bears the mark
+            alone = np.array([x[0] != " " for x in words])
+            text = "\n".join([" \n" + x if x[0] != " " else x for x in words])
+        ids = np.array(self.word_tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, f"<u{self.width}")
         at = np.flatnonzero(self.border[ids])
-        if len(at) != len(words):  # a word that the tokenizer splits, or does not know
-            return self._direct([self.lead + x for x in words])
-        cuts = [*(at * self.width).tolist(), len(ids) * self.width] if self.lead else [0, *((at + 1) * self.width).tolist()]
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in pairwise(cuts)]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Add chunks to the cache; a word and the marks behind it are encoded apart, as words repeat more than their marks."""
+        if len(at) != len(words):  # a word that the tokenizer does not know
+            return self._direct(words)
+        if alone is None:
+            offsets = np.append(0, at + 1)
+        else:
+            ids = np.delete(ids, at[alone])
+            offsets = np.append(at - np.cumsum(alone) + alone, len(ids))
+        return _packed(pa.binary(), offsets * self.width, ids).to_numpy(zero_copy_only=False).tolist()
+
+    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of chunks that the newer cache lacks; all but long ones are added to it."""
         if len(self.newer) > GENERATION:
             self.older, self.newer = self.newer, {}
-        self.newer.update((c, self.older[c]) for c in chunks if c in self.older)
-        cut = {}
-        for chunk in chunks.difference(self.newer):
-            stem = chunk.rstrip(_TRAILING_MARKS)
-            marked = stem != chunk and stem and stem[-1].isalpha()
-            cut[chunk] = (stem, chunk[len(stem) :]) if marked else (chunk, "")
-        stems = {stem for stem, _ in cut.values()}.difference(self.newer)
-        words = [x for x in stems if x.isalpha()]
-        others = [x for x in stems if not x.isalpha()]
-        self.newer.update(zip(words, self._words(words), strict=True))
-        self.newer.update(zip(others, self._direct([self.lead + x for x in others]), strict=True))
-        marks = list({m for _, m in cut.values() if m})
-        ids = dict(zip(marks, self._direct(marks), strict=True))
-        self.newer.update((chunk, self.newer[stem] + ids[end]) for chunk, (stem, end) in cut.items() if end)
-
-    def _cut(self, text: str) -> tuple[str, list[str]]:
-        """What to encode as it is, and the chunks that follow."""
-        if self.kind == "words":
-            return "", text.replace("\n", " ").split(" ")
-        if self.kind == "spaced words":
-            if _LOOSE_SPACE.search(text):
-                first, *rest = _BEFORE_SPACED_WORD.split(text)
-                return first, [x[1:] for x in rest]
-            first, *rest = text.split(" ")
-            return first, rest
-        return text, []
+        made = {c: self.older[c] for c in chunks if c in self.older}
+        unseen = [c for c in chunks if c not in made] if made else chunks
+        words = [c for c in unseen if _WORD.fullmatch(c)] if self.kind else []
+        if words:
+            # without spaces and in lower case, fewer words differ
+            forms = "\n".join(words).replace(" ", "").lower().split("\n") if self.kind == "words" else words
+            distinct = list(set(forms))
+            ids = dict(zip(distinct, self._words(distinct), strict=True))
+            made.update(zip(words, map(ids.__getitem__, forms), strict=True))
+        self.newer.update(made)
+        others = [c for c in unseen if c not in made]
+        for chunk, ids in zip(others, self._direct(others), strict=True):
+            made[chunk] = ids
+            if len(chunk) <= LONGEST_KEPT:
+                self.newer[chunk] = ids
+        return made
+
+    def _starts(self, raw: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """Where chunks start in joined UTF-8 texts: at every text, and where the tokenizer starts anew whatever stands around.
+
+        That is before the last white space ahead of a word, after it unless it
+        is a plain space, and between a letter and a mark.
+        """
+        cut = np.zeros(len(raw) + 1, bool)
+        if self.kind:
+            space, solid, letter, mark = _IS_SPACE[raw], self.solid[raw], _IS_LETTER[raw], _IS_MARK[raw]
+            accented = np.flatnonzero(raw[:-1] == 0xC3)  # these two bytes are a letter, but for the signs of times and division
+            accented = accented[~np.isin(raw[accented + 1], (0x97, 0xB7))]
+            letter[accented] = letter[accented + 1] = True
+            ahead = space[:-1] & solid[1:]
+            cut[:-2] = ahead
+            cut[borders[1:] - 1] = False  # what follows is another text
+            cut[1:-1] |= (ahead & (raw[:-1] != ord(" "))) | (letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])
+        cut[borders] = True
+        return np.flatnonzero(cut[:-1])
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        cut = [self._cut(text) for text in texts]
-        found = [list(map(self.newer.get, chunks)) for _, chunks in cut]
-        missing = {c for (_, chunks), ids in zip(cut, found, strict=True) if None in ids for c, x in zip(chunks, ids, strict=True) if x is None}
-        if missing:
-            self._learn(missing)
-        firsts = list({first for first, _ in cut})
-        start = dict(zip(firsts, self._direct(firsts), strict=True))
-        for (first, chunks), ids in zip(cut, found, strict=True):
-            if None in ids:
-                ids = [self.newer[c] if x is None else x for c, x in zip(chunks, ids, strict=True)]
-            yield b"".join([start[first], *ids, self.end])
+        parts = [text.encode() for text in texts]
+        raw, borders = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+        starts = self._starts(raw, borders)
+        chunks = _packed(pa.string(), np.append(starts, len(raw)), raw).dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.newer.get, distinct))
+        if None in ids:
+            learned = self._learn([c for c, x in zip(distinct, ids, strict=True) if x is None])
+            ids = [learned[c] if x is None else x for c, x in zip(distinct, ids, strict=True)]
+        joined = pa.array(ids, pa.binary()).take(chunks.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64))
+        found = memoryview(joined.buffers()[2] or b"")
+        for a, b in pairwise(ends[np.searchsorted(starts, borders)].tolist()):
+            yield b"".join([found[a:b], self.end])
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text (null counts as empty) and the end id; unseen words of several texts are encoded together."""
+        """The ids of each text (null counts as empty) and the end id; several texts are encoded together."""
         group, size = [], 0
         for text in texts:
             group.append(text or "")
@@ -160,6 +207,7 @@ _encoders: dict[tuple[int, int], TextEncoder] = {}
 
 def worker_encoder(definition: str, end_id: int) -> TextEncoder:
     """This Python worker's encoder; tasks that share the worker share its cache."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
     key = (hash(definition), end_id)
     if key not in _encoders:
         _encoders.clear()

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -25,6 +26,26 @@ def test_cached_encoding_equals_the_tokenizer(tokenizer_file, name, monkeypatch)
         assert np.frombuffer(encoder.encode(text), f"<u{encoder.width}").tolist() == wanted, text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_are_cut_only_where_the_tokenizer_starts_anew(tokenizer_file, name):
+    # made-up texts: spaces, marks, letters and added tokens in any order
+    pieces = [*" \n\t.,!'(<|-×÷İΣςKµ²é5\xa0\u0301\u3000🙂_", "  ", "\r\n", " \n", "Word", "ÀB", "'s", "don't", "中文", "<|endoftext|>", "e", "H"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(pieces, k=draw.choice([1, 2, 4, 9, 30]))) for _ in range(5000)]
+    plain, encoder = Tokenizer.from_file(tokenizer_file(name)), TextEncoder(tokenizer_definition(name), 1)
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert np.frombuffer(ids, f"<u{encoder.width}").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1], text
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_encoded_together_whatever_stands_around_them(name, monkeypatch):
+    encoder, alone = TextEncoder(tokenizer_definition(name), 1), []
+    direct = encoder._direct
+    monkeypatch.setattr(encoder, "_direct", lambda texts: alone.extend(texts) or direct(texts))
+    encoder.encode("Alphaz betaz.\nGammaz, (deltaz) élanz!\nBetaz")
+    assert not [x for x in alone if any(c.isalpha() for c in x)]
+
+
 def test_sequences_round_trip_and_random_access(tmp_path):
     ids = np.arange(10_007, dtype=np.uint16)
     path = f"{tmp_path}/ids.arrow"
