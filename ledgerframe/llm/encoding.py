@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 #: Chunks that each of the two cache generations holds (about 60 MB).
 GENERATION = 300_000
 #: Characters of the texts that are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
+#: Unseen words that the tokenizer gets at once; it holds some 500 bytes for each.
+WORDS_TOGETHER = 20_000
 #: Longer chunks are not kept in the cache.
 LONGEST_KEPT = 100
 
@@ -80,8 +82,6 @@ class TextEncoder:
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Encode words as lines of one text and tell their ids apart by the mark that each word's first or last id bears."""
-        if not words:
-            return []
         text, alone = "\n".join(words), None
         if self.kind == "spaced words":  # a word without a space gets a line with only a space ahead, whose id bears the mark
             alone = np.array([x[0] != " " for x in words])
@@ -108,7 +108,10 @@ class TextEncoder:
             # without spaces and in lower case, fewer words differ
             forms = "\n".join(words).replace(" ", "").lower().split("\n") if self.kind == "words" else words
             distinct = list(set(forms))
-            ids = dict(zip(distinct, self._words(distinct), strict=True))
+            ids = {}
+            for first in range(0, len(distinct), WORDS_TOGETHER):
+                some = distinct[first : first + WORDS_TOGETHER]
+                ids.update(zip(some, self._words(some), strict=True))
             made.update(zip(words, map(ids.__getitem__, forms), strict=True))
         self.newer.update(made)
         others = [c for c in unseen if c not in made]
